@@ -8,10 +8,20 @@ folder there and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from retailstar.plans import catalog
+from retailstar import session as sess
+from retailstar.functions import masks
+from retailstar.plans import analytics, catalog, dashboards, ingest, quality, runlog
+from retailstar.plans import masking as masking_plans
+from retailstar.plans import star as star_plans
+from retailstar.plans import warehouse
 from retailstar.plans.warehouse import shared_warehouse
+from retailstar.sources import sinks
+from retailstar.sources.tables import CHANGE_KEYS, REFERENCE_TABLES, read_sources, read_table, snapshot_extract
 
 
 def _report(name: str):
@@ -69,3 +79,417 @@ year_date_range = _report("year_date_range")
 year_sales_count = _report("year_sales_count")
 system_overview = _report("system_overview")
 data_inventory = _report("data_inventory")
+
+
+
+# ---------------------------------------------------------------- helpers
+
+def _current(spark: SparkSession, source_dir: str, until=None) -> dict[str, DataFrame]:
+    return snapshot_extract(spark, source_dir, until)
+
+
+def _latest_stamp(spark: SparkSession, source_dir: str, tables=("retail_order", "retail_order_line",
+                                                                 "retail_return")) -> dt.datetime:
+    """The latest change stamp of the given tables (a one-value aggregate per table)."""
+    stamps = [read_table(spark, source_dir, t).agg(F.max("tbl_last_dt")).first()[0] for t in tables]
+    return max(s for s in stamps if s is not None)
+
+
+def _latest_order_date(spark: SparkSession, source_dir: str) -> dt.date:
+    return read_table(spark, source_dir, "retail_order").agg(F.max("order_date")).first()[0]
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    sinks.write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+# ---------------------------------------------------------------- star tables
+
+def full_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the six-table warehouse from current source rows, log the run, return row counts."""
+    root = sess.run_dir(spark, "full-build")
+    return warehouse.full_star_build(spark, source_dir, root)
+
+
+def star_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact as built, with natural links: customer id, product known, return id."""
+    dw = shared_warehouse(spark, source_dir)
+    return (dw["fact_sales"]
+            .join(dw["dim_customer"].select("customer_key", "customer_id"), "customer_key", "left")
+            .join(dw["dim_return"].select("return_key", "return_id"), "return_key", "left")
+            .select("order_id", "product_id", "sales_key", "customer_id",
+                    F.col("product_key").isNotNull().alias("product_known"), "date_key", "return_id",
+                    "quantity", "sales", "discount", "profit", "shipping_cost"))
+
+
+def star_return_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The return fact as built, with the linked line's product id and the customer id."""
+    dw = shared_warehouse(spark, source_dir)
+    linked = dw["fact_sales"].select(F.col("sales_key").alias("order_key"), F.col("product_id").alias("linked_product_id"))
+    return (dw["fact_return"]
+            .join(linked, "order_key", "left")
+            .join(dw["dim_customer"].select("customer_key", "customer_id"), "customer_key", "left")
+            .select("return_id", "return_fact_key", "order_id", "linked_product_id", "order_key", "customer_id",
+                    "date_key", "return_status", "return_region"))
+
+
+def star_customer_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension as built."""
+    return shared_warehouse(spark, source_dir)["dim_customer"].select(
+        "customer_key", "customer_id", "customer_name", "country", "state", "city", "postal_code", "region",
+        "segment_name", "market")
+
+
+def star_product_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension as built."""
+    return shared_warehouse(spark, source_dir)["dim_product"].select(
+        "product_key", "product_id", "product_name", "subcategory_id", "subcategory_name", "category_id",
+        "category_name")
+
+
+def dim_date_extended(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar of the sales period with quarter, month name, ISO week and weekday name."""
+    return star_plans.dim_date_extended(shared_warehouse(spark, source_dir)["dim_date"])
+
+
+def source_snapshot_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the current state of each change-extract table; count keys and distinct versions."""
+    root = sess.run_dir(spark, "snapshot")
+    versions = read_sources(spark, source_dir, tuple(CHANGE_KEYS))
+    current = snapshot_extract(spark, source_dir)
+    parts = []
+    for name in CHANGE_KEYS:
+        written = _write_and_read(current[name], f"{root}/{name}")
+        parts.append(written.agg(F.count(F.lit(1)).alias("record_count"))
+                     .crossJoin(versions[name].distinct().agg(F.count(F.lit(1)).alias("version_rows")))
+                     .select(F.lit(name).alias("table_name"), "record_count", "version_rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def record_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current row count of every source table (reference tables: all rows)."""
+    current = _current(spark, source_dir)
+    return quality.record_counts({n: current[n] for n in REFERENCE_TABLES + tuple(CHANGE_KEYS)})
+
+
+def warehouse_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source keys against warehouse rows for customers, products, lines and returns."""
+    return quality.reconcile_counts(_current(spark, source_dir), shared_warehouse(spark, source_dir))
+
+
+# ---------------------------------------------------------------- dashboards
+
+def manager_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row manager dashboard."""
+    return dashboards.manager_kpis(shared_warehouse(spark, source_dir))
+
+
+def region_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per customer region, largest first."""
+    return dashboards.region_panel(shared_warehouse(spark, source_dir))
+
+
+def category_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, lines and share of sales per category."""
+    return dashboards.category_panel(shared_warehouse(spark, source_dir))
+
+
+def associate_kpis(spark: SparkSession, source_dir: str, today: dt.date | None = None) -> DataFrame:
+    """One-row associate dashboard; ``today`` defaults to the latest order date in the data."""
+    return dashboards.associate_kpis(_current(spark, source_dir), today or _latest_order_date(spark, source_dir))
+
+
+def recent_orders(spark: SparkSession, source_dir: str, n: int = 15) -> DataFrame:
+    """The n latest orders with customer name and formatted total."""
+    return dashboards.recent_orders(_current(spark, source_dir), n)
+
+
+def recent_returns(spark: SparkSession, source_dir: str, n: int = 15) -> DataFrame:
+    """The n returns with the greatest return id."""
+    return dashboards.recent_returns(_current(spark, source_dir), n)
+
+
+def orders_returns_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly order and return counts, missing years as zero."""
+    return dashboards.orders_returns_by_year(_current(spark, source_dir))
+
+
+def etl_status(spark: SparkSession, source_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Run health from the run log; ``now`` defaults to the latest logged run time."""
+    log = read_table(spark, source_dir, "retail_etl_run_log")
+    now = now or log.agg(F.max("run_timestamp")).first()[0]
+    return runlog.etl_status(log, now)
+
+
+def etl_history(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The n latest runs."""
+    return runlog.etl_history(read_table(spark, source_dir, "retail_etl_run_log"), n)
+
+
+def last_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest successful run time (1900-01-01 when none) and whether the next load is full."""
+    return runlog.last_watermark(read_table(spark, source_dir, "retail_etl_run_log"))
+
+
+# ---------------------------------------------------------------- analytics
+
+def top_products_per_region(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The n most profitable product names per region."""
+    return analytics.top_products_per_region(shared_warehouse(spark, source_dir), n)
+
+
+def profit_growth_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-on-month profit change per region."""
+    return analytics.profit_growth_by_region(shared_warehouse(spark, source_dir))
+
+
+def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, sales and mean per weekday of shipping."""
+    return analytics.sales_by_weekday(shared_warehouse(spark, source_dir))
+
+
+def top_customers(spark: SparkSession, source_dir: str, n: int = 10, year: int | None = None) -> DataFrame:
+    """The n highest-spending customers."""
+    return analytics.top_customers(shared_warehouse(spark, source_dir), n, year)
+
+
+def top_customer_products(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """Category mix of the top n customers."""
+    return analytics.top_customer_products(shared_warehouse(spark, source_dir), n)
+
+
+def category_drilldown(spark: SparkSession, source_dir: str, category: str = "Electronics") -> DataFrame:
+    """Per product name of one category: revenue, units, profit, margin, top order priority."""
+    orders = _current(spark, source_dir)["retail_order"]
+    return analytics.category_drilldown(shared_warehouse(spark, source_dir), orders, category)
+
+
+def returned_products_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returns and returned value per product and status, over all lines of returned orders."""
+    return analytics.returned_products_by_status(shared_warehouse(spark, source_dir))
+
+
+def sales_by_segment_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, lines, sales, profit and margin per segment and region."""
+    return analytics.sales_by_segment_region(shared_warehouse(spark, source_dir))
+
+
+def recent_daily_sales(spark: SparkSession, source_dir: str, since: dt.date | None = None) -> DataFrame:
+    """Daily sales from ``since`` on (default: the last 30 days with data)."""
+    dw = shared_warehouse(spark, source_dir)
+    if since is None:
+        last = analytics.last_sales_date(dw)
+        since = (last - dt.timedelta(days=29)) if last else dt.date(1900, 1, 1)
+    return analytics.recent_daily_sales(dw, since)
+
+
+def order_level_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category, the share of lines that belong to a returned order."""
+    return analytics.order_level_return_rate(shared_warehouse(spark, source_dir))
+
+
+def result_insight(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Numeric summary of the sales-by-region report."""
+    return analytics.result_insight(catalog.sales_by_region(shared_warehouse(spark, source_dir)))
+
+
+def star_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Example star query: sales, profit and lines per category and region in the latest year."""
+    dw = shared_warehouse(spark, source_dir)
+    return analytics.star_query(
+        dw, by=("category_name", "region"),
+        measures={"total_sales": ("sum", "sales"), "total_profit": ("sum", "profit"), "lines": ("count", "*"),
+                  "largest_line": ("max", "sales")},
+        where=F.col("year") == F.lit(analytics.last_sales_date(dw).year), top=20)
+
+
+def warehouse_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Example caller SQL as the store manager: customers' names and postal codes arrive masked."""
+    text = ("SELECT c.region, c.customer_name AS who, c.postal_code, SUM(s.sales) AS total_sales "
+            "FROM fact_sales s JOIN dim_customer c ON c.customer_key = s.customer_key "
+            "GROUP BY c.region, c.customer_name, c.postal_code ORDER BY total_sales DESC LIMIT 25")
+    return analytics.warehouse_sql(shared_warehouse(spark, source_dir), text, masking_plans.STORE_MANAGER)
+
+
+def question_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keyword set of every logged user question."""
+    return analytics.question_keywords(read_table(spark, source_dir, "conversations"))
+
+
+def route_questions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The catalog report each logged user question routes to."""
+    return analytics.route_questions(read_table(spark, source_dir, "conversations"))
+
+
+# ---------------------------------------------------------------- masking
+
+def masked_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write current customers, masked by the table policy, as CSV with a header; return what was written."""
+    path = sess.run_dir(spark, "masked-customers-csv")
+    customers = _current(spark, source_dir)["retail_customer"].drop("tbl_last_dt")
+    masked = masking_plans.mask_table(customers, "retail_customer")
+    sinks.write_csv(masked, path)
+    return sinks.read_csv_text(spark, path).select(*masked.columns)
+
+
+def mask_name_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every current customer name masked at the partial, full and show-last levels."""
+    customers = _current(spark, source_dir)["retail_customer"]
+    name = F.col("customer_name")
+    return customers.select("customer_id", masks.mask_name(name, masks.PARTIAL).alias("name_partial"),
+                            masks.mask_name(name, masks.FULL).alias("name_full"),
+                            masks.mask_name(name, masks.SHOW_LAST).alias("name_show_last"))
+
+
+def mask_line_money(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current lines with their four money columns masked."""
+    lines = _current(spark, source_dir)["retail_order_line"]
+    money = ("sales", "profit", "shipping_cost", "discount")
+    return lines.select("order_id", "product_id", *[masks.mask_financial(F.col(c)).alias(c) for c in money])
+
+
+def mask_by_table_policy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per current row of customers, lines and orders: how many columns the default policy masks."""
+    current = _current(spark, source_dir)
+    parts = []
+    for name, key in (("retail_customer", F.col("customer_id")),
+                      ("retail_order_line", F.concat_ws("|", "order_id", "product_id")),
+                      ("retail_order", F.col("order_id"))):
+        df = current[name]
+        parts.append(df.select(F.lit(name).alias("table_name"), key.alias("record_key"),
+                               masking_plans.policy_change_count(df, name).alias("masked_columns")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def mask_for_store_manager(spark: SparkSession, source_dir: str, role: str = masking_plans.STORE_MANAGER) -> DataFrame:
+    """Current customers as the given role sees them (store manager by default)."""
+    customers = _current(spark, source_dir)["retail_customer"].select("customer_id", "customer_name",
+                                                                      "postal_code", "region")
+    return masking_plans.mask_for_role(customers, role)
+
+
+def mask_contact_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Phone, e-mail, card and national-id masks applied to contact values derived from current customers.
+
+    The customer table holds no contact columns, so each customer's contact
+    values are derived from its id and name with Spark expressions, and every
+    mask is applied to them.
+    """
+    customers = _current(spark, source_dir)["retail_customer"]
+    digits = F.regexp_replace("customer_id", r"\D", "")
+    contact = customers.select(
+        "customer_id",
+        F.concat_ws("-", F.lit("555"), F.substring(F.lpad(digits, 7, "0"), 1, 3),
+                    F.substring(F.lpad(digits, 7, "0"), -4, 4)).alias("phone"),
+        F.concat(F.lower(F.regexp_replace("customer_name", r"(?U)\s+", ".")), F.lit("@example.com")).alias("email"),
+        F.concat_ws(" ", F.lit("4000"), F.lit("0000"), F.substring(F.lpad(digits, 8, "0"), 1, 4),
+                    F.substring(F.lpad(digits, 8, "0"), -4, 4)).alias("credit_card"),
+        F.concat_ws("-", F.lit("000"), F.substring(F.lpad(digits, 6, "0"), 1, 2),
+                    F.substring(F.lpad(digits, 6, "0"), -4, 4)).alias("ssn"))
+    return contact.select("customer_id", "phone", masks.mask_phone(F.col("phone")).alias("phone_masked"),
+                          "email", masks.mask_email(F.col("email")).alias("email_masked"),
+                          "credit_card", masks.mask_credit_card(F.col("credit_card")).alias("credit_card_masked"),
+                          "ssn", masks.mask_ssn(F.col("ssn")).alias("ssn_masked"))
+
+
+# ---------------------------------------------------------------- quality
+
+def validate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer id that current orders refer to, checked."""
+    src = _current(spark, source_dir)
+    return quality.validate_customers(src["retail_order"].select("customer_id"), src)
+
+
+def validate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order id that current lines or returns refer to, checked."""
+    src = _current(spark, source_dir)
+    ids = (src["retail_order_line"].select("order_id").unionByName(src["retail_return"].select("order_id"))
+           .filter(F.col("order_id").isNotNull()))
+    return quality.validate_orders(ids, src)
+
+
+def validate_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product id that current lines refer to, checked."""
+    src = _current(spark, source_dir)
+    return quality.validate_products(src["retail_order_line"].select("product_id"), src)
+
+
+def validate_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current return, checked against orders."""
+    src = _current(spark, source_dir)
+    return quality.validate_returns(src["retail_return"], src)
+
+
+def data_integrity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan lines and returns, orders without a customer, products missing fields."""
+    return quality.check_data_integrity(_current(spark, source_dir))
+
+
+def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per entity: total, valid, orphaned, quality percentage."""
+    return quality.data_quality_summary(_current(spark, source_dir))
+
+
+def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every not-null and foreign-key violation of current rows."""
+    return quality.check_constraints(_current(spark, source_dir))
+
+
+def orphan_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write lines and returns without orphans; report rows removed and kept per table."""
+    root = sess.run_dir(spark, "orphan-cleanup")
+    src = _current(spark, source_dir)
+    cleaned = quality.cleanup_orphans(src)
+    written = {n: _write_and_read(df, f"{root}/{n}") for n, df in cleaned.items()}
+    return quality.cleanup_report(src, written)
+
+
+def purge_orders_by_pattern(spark: SparkSession, source_dir: str, pattern: str = "XX-2019-%") -> DataFrame:
+    """Write the three order tables without orders matching a LIKE pattern; count rows removed."""
+    root = sess.run_dir(spark, "purge")
+    src = _current(spark, source_dir)
+    kept, removed = quality.purge_orders(src, pattern)
+    parts = []
+    for name in ("retail_return", "retail_order_line", "retail_order"):
+        written = _write_and_read(kept[name], f"{root}/{name}")
+        parts.append(src[name].agg(F.count(F.lit(1)).alias("b"))
+                     .crossJoin(written.agg(F.count(F.lit(1)).alias("a")))
+                     .select(F.lit(name).alias("table_name"), (F.col("b") - F.col("a")).alias("deleted_count")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# ---------------------------------------------------------------- ingest
+
+def bulk_order_upload_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the uploaded order rows: write headers, lines, rejects and a summary; answer every row."""
+    root = sess.run_dir(spark, "order-upload")
+    raw = read_table(spark, source_dir, "retail_order_upload")
+    versions = read_sources(spark, source_dir, ("retail_customer", "retail_product", "retail_order",
+                                                "retail_order_line"))
+    status = ingest.order_upload_status(ingest.coerce_order_rows(raw), versions)
+    stored = _write_and_read(status, f"{root}/status")
+    now = dt.datetime.now().replace(microsecond=0)
+    headers, lines = ingest.accepted_orders(stored, now)
+    headers = _write_and_read(headers, f"{root}/retail_order")
+    lines = _write_and_read(lines, f"{root}/retail_order_line")
+    sinks.write_parquet(ingest.rejects(stored), f"{root}/rejects")
+    sinks.write_parquet(ingest.load_summary(stored, headers, lines), f"{root}/summary")
+    return ingest.order_upload_result(stored)
+
+
+def bulk_return_upload_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load uploaded return rows as returns of existing orders, minting return ids."""
+    root = sess.run_dir(spark, "return-upload")
+    raw = read_table(spark, source_dir, "retail_return_upload")
+    status = ingest.return_upload_status(raw, read_table(spark, source_dir, "retail_order"),
+                                         read_table(spark, source_dir, "retail_return"))
+    stored = _write_and_read(status, f"{root}/status")
+    now = dt.datetime.now().replace(microsecond=0)
+    sinks.write_parquet(ingest.accepted_returns(stored, now), f"{root}/retail_return")
+    sinks.write_parquet(stored.filter(F.col("status") == "rejected").select("file_name", "file_row", "reason"),
+                        f"{root}/rejects")
+    return stored
