@@ -380,7 +380,7 @@ def mask_contact_values(spark: SparkSession, source_dir: str) -> DataFrame:
     mask is applied to them.
     """
     customers = _current(spark, source_dir)["retail_customer"]
-    digits = F.regexp_replace("customer_id", r"\D", "")
+    digits = F.abs(F.xxhash64("customer_id")).cast("string")
     contact = customers.select(
         "customer_id",
         F.concat_ws("-", F.lit("555"), F.substring(F.lpad(digits, 7, "0"), 1, 3),
