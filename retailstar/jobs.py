@@ -493,3 +493,51 @@ def bulk_return_upload_load(spark: SparkSession, source_dir: str) -> DataFrame:
     sinks.write_parquet(stored.filter(F.col("status") == "rejected").select("file_name", "file_row", "reason"),
                         f"{root}/rejects")
     return stored
+
+
+# ---------------------------------------------------------------- change capture and refresh
+
+def extract_changes(spark: SparkSession, source_dir: str, since: dt.datetime | None = None,
+                    until: dt.datetime | None = None) -> DataFrame:
+    """Order, line and return change rows after the watermark, up to the cut time.
+
+    ``since`` defaults to the run log's watermark, ``until`` to the latest stamp.
+    """
+    from retailstar.plans import changes as cdc
+    versions = read_sources(spark, source_dir, cdc.TRANSACTIONAL)
+    since = since or runlog.watermark_value(read_table(spark, source_dir, "retail_etl_run_log"))
+    until = until or _latest_stamp(spark, source_dir)
+    return cdc.change_rows(cdc.extract_changes(versions, since, until))
+
+
+def recent_change_counts(spark: SparkSession, source_dir: str, now: dt.datetime | None = None,
+                         hours: int = 24) -> DataFrame:
+    """Rows changed in the last ``hours`` per transactional table (``now``: the latest stamp)."""
+    from retailstar.plans import changes as cdc
+    versions = read_sources(spark, source_dir, cdc.TRANSACTIONAL)
+    return cdc.recent_change_counts(versions, now or _latest_stamp(spark, source_dir), hours)
+
+
+def incremental_star_refresh(spark: SparkSession, source_dir: str, until: dt.datetime | None = None) -> DataFrame:
+    """Refresh the warehouse of the last successful run with the changes up to ``until``."""
+    counts, _ = warehouse.refresh_run(spark, source_dir, sess.run_dir(spark, "incremental"), until)
+    return counts
+
+
+def quality_gated_refresh(spark: SparkSession, source_dir: str, until: dt.datetime | None = None,
+                          gate: bool = True) -> DataFrame:
+    """The incremental refresh, run only when no orphan lines or returns exist; else a FAILED run."""
+    _, info = warehouse.refresh_run(spark, source_dir, sess.run_dir(spark, "gated"), until, gate=gate)
+    return spark.createDataFrame([(info["outcome"], int(info["orphan_lines"]), int(info["orphan_returns"]),
+                                   int(info["loaded_lines"]))],
+                                 "outcome string, orphan_lines bigint, orphan_returns bigint, loaded_lines bigint")
+
+
+def staged_phase_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract, transform and load as separate phases from saved outputs; the load is run twice
+    to show that a rerun of a finished phase changes nothing."""
+    stage = sess.run_dir(spark, "staged")
+    now = dt.datetime.now().replace(microsecond=0)
+    warehouse.staged_build(spark, source_dir, stage, now)
+    tables = warehouse.staged_build(spark, source_dir, stage, now)
+    return warehouse.record_counts(tables, star_plans.WAREHOUSE_TABLES)

@@ -177,9 +177,11 @@ def fact_sales(lines, orders, returns, dims, now, start: int = 0) -> DataFrame:
 def first_line_keys(sales: DataFrame) -> DataFrame:
     """Per order, the sales_key of its line with the smallest product_id.
 
-    Keys grow with (order_id, product_id), so that is the order's smallest key.
+    After a full build that is also the order's smallest key, but lines added
+    later by a refresh get keys after the table's maximum, so the line is
+    chosen by product_id explicitly.
     """
-    return sales.groupBy("order_id").agg(F.min("sales_key").alias("order_key"))
+    return sales.groupBy("order_id").agg(F.min_by("sales_key", "product_id").alias("order_key"))
 
 
 def return_fact_rows(returns, orders, dims, sales) -> DataFrame:

@@ -58,7 +58,10 @@ def write_star(src: dict[str, DataFrame], root: str, now, today=None) -> dict[st
 
 def append_run(spark: SparkSession, root: str, base_log: DataFrame, status: str, phase: str, now,
                extracted=None, transformed=None, loaded=None, error=None, watermark=None) -> DataFrame:
-    """Append one run row to the warehouse's log (seeded from ``base_log`` on first use)."""
+    """Append one run row to the warehouse's log (seeded from ``base_log`` on first use).
+
+    The row is the last thing a run writes: its presence marks the run as done.
+    """
     path = table_dir(root, "etl_log")
     if _exists(spark, path):
         log = spark.read.parquet(path)
@@ -119,3 +122,151 @@ def shared_warehouse(spark: SparkSession, source_dir: str) -> dict[str, DataFram
         write_star(current_sources(versions), root, dt.datetime.now().replace(microsecond=0))
         _BUILT[key] = root
     return read_warehouse(spark, root)
+
+
+# ---------------------------------------------------------------- incremental runs
+
+def write_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    spark = next(iter(tables.values())).sparkSession
+    out = {}
+    for name, df in tables.items():
+        sinks.write_parquet(df, table_dir(root, name))
+        out[name] = spark.read.parquet(table_dir(root, name))
+    return out
+
+
+def incremental_refresh(versions_until: dict[str, DataFrame], changes: dict[str, DataFrame],
+                        dw: dict[str, DataFrame], root: str, now) -> dict[str, DataFrame]:
+    """Apply one set of change rows to the warehouse ``dw``; write the new version under ``root``.
+
+    Returns the new tables read back, plus ``_touched_lines``: the sales-fact
+    rows rebuilt by this run.
+    """
+    from retailstar.plans import refresh
+    spark = next(iter(dw.values())).sparkSession
+    dims = write_tables(refresh.refresh_dimensions(versions_until, changes, dw, now), root)
+    work = table_dir(root, "_work")
+    touched = write_tables({"touched": refresh.touched_orders(versions_until, changes, dw)}, work)["touched"]
+    state = write_tables(refresh.touched_state(versions_until, touched), work)
+    sales = write_tables({"fact_sales": refresh.refresh_sales(state, touched, dw, dims, now)}, root)["fact_sales"]
+    returns = write_tables({"fact_return": refresh.refresh_returns(state, touched, dw, dims, sales, now)},
+                           root)["fact_return"]
+    out = {**dims, "fact_sales": sales, "fact_return": returns}
+    out["_touched_lines"] = sales.join(touched, "order_id", "left_semi")
+    return out
+
+
+def refresh_counts(tables: dict[str, DataFrame], changed: dict[str, int]) -> DataFrame:
+    """Per warehouse table: change rows extracted from the sources that feed it, and final rows."""
+    from retailstar.plans import refresh
+    spark = next(iter(tables.values())).sparkSession
+    rows = [(name, sum(changed.get(t, 0) for t in refresh.FEEDS[name])) for name in star.WAREHOUSE_TABLES]
+    changes = spark.createDataFrame(rows, "table_name string, changed_rows bigint")
+    return changes.join(record_counts(tables, star.WAREHOUSE_TABLES), "table_name")
+
+
+def refresh_run(spark: SparkSession, source_dir: str, root: str, until=None, gate: bool | None = None,
+                now=None) -> tuple[DataFrame, dict]:
+    """Build the warehouse as it stood at the last successful run, then refresh it up to ``until``.
+
+    ``since`` is the run log's latest successful run.  With ``gate`` set, the
+    integrity checks run first on current rows stamped at or before ``until``;
+    orphan lines or returns stop the run, which then logs FAILED and loads
+    nothing.  Returns per-table counts and a dict describing the run.
+    """
+    from retailstar.plans import changes as cdc
+    from retailstar.plans import quality, refresh
+    from retailstar.sources.tables import CHANGE_KEYS
+    now = now or dt.datetime.now().replace(microsecond=0)
+    versions = read_sources(spark, source_dir)
+    base_log = read_table(spark, source_dir, "retail_etl_run_log")
+    since = runlog.watermark_value(base_log)
+    if until is None:
+        until = max(versions[t].agg(F.max("tbl_last_dt")).first()[0] for t in CHANGE_KEYS)
+    base_root = table_dir(root, "base")
+    base = write_star(current_sources(versions, until=since), base_root, now)
+    info = {"since": since, "until": until, "outcome": "SUCCESS", "orphan_lines": 0, "orphan_returns": 0}
+    if gate is not None:
+        checks = quality.check_data_integrity(current_sources(versions, until=until))
+        counts = {r["table_name"]: r["issue_count"] for r in
+                  checks.filter(F.col("check_type") == "Orphaned Records").collect()}
+        info["orphan_lines"] = counts.get("retail_order_line", 0)
+        info["orphan_returns"] = counts.get("retail_return", 0)
+        if gate and (info["orphan_lines"] > 0 or info["orphan_returns"] > 0):
+            info["outcome"] = "FAILED"
+            info["loaded_lines"] = 0
+            append_run(spark, base_root, base_log, "FAILED", "quality_gate", now, loaded=0,
+                       error=f"orphaned lines {info['orphan_lines']}, orphaned returns {info['orphan_returns']}")
+            info["root"] = base_root
+            return refresh_counts(base, {}), info
+    change_sets = cdc.extract_changes(versions, since, until, tables=tuple(CHANGE_KEYS))
+    changed = refresh.changed_counts(change_sets)
+    new_root = table_dir(root, "refreshed")
+    written = incremental_refresh(refresh.within(versions, until), change_sets, base, new_root, now)
+    info["loaded_lines"] = written.pop("_touched_lines").count()
+    append_run(spark, new_root, base_log, "SUCCESS", "incremental", now,
+               extracted=sum(changed.values()), transformed=info["loaded_lines"], loaded=info["loaded_lines"],
+               watermark=until)
+    info["root"] = new_root
+    return refresh_counts(written, changed), info
+
+
+# ---------------------------------------------------------------- phase-by-phase runs
+
+PHASES = ("extract", "transform", "load")
+
+
+def _done(spark: SparkSession, path: str) -> bool:
+    return _exists(spark, f"{path}/_SUCCESS")
+
+
+def run_phase(spark: SparkSession, phase: str, source_dir: str, stage_dir: str, now) -> None:
+    """Run one phase from the saved output of the previous one; a finished phase is skipped.
+
+    extract: current source rows -> stage/extract; transform: star tables ->
+    stage/transform (dimensions first, facts from the saved dimensions); load:
+    saved transform output -> stage/warehouse.
+    """
+    extract_dir, transform_dir, load_dir = (table_dir(stage_dir, p) for p in PHASES)
+    if phase == "extract":
+        src = current_sources(read_sources(spark, source_dir))
+        for name, df in src.items():
+            path = table_dir(extract_dir, name)
+            if not _done(spark, path):
+                sinks.write_parquet(df, path, mode="overwrite")
+    elif phase == "transform":
+        src = {n: spark.read.parquet(table_dir(extract_dir, n)) for n in _extract_names()}
+        dims = star.build_dimensions(src, now)
+        for name, df in dims.items():
+            path = table_dir(transform_dir, name)
+            if not _done(spark, path):
+                sinks.write_parquet(df, path, mode="overwrite")
+        saved = {n: spark.read.parquet(table_dir(transform_dir, n)) for n in star.DIMENSIONS}
+        sales_path = table_dir(transform_dir, "fact_sales")
+        if not _done(spark, sales_path):
+            sales = star.fact_sales(src["retail_order_line"], src["retail_order"], src["retail_return"], saved, now)
+            sinks.write_parquet(sales, sales_path, mode="overwrite")
+        return_path = table_dir(transform_dir, "fact_return")
+        if not _done(spark, return_path):
+            returns = star.fact_return(src["retail_return"], src["retail_order"], saved,
+                                       spark.read.parquet(sales_path), now)
+            sinks.write_parquet(returns, return_path, mode="overwrite")
+    elif phase == "load":
+        for name in star.WAREHOUSE_TABLES:
+            path = table_dir(load_dir, name)
+            if not _done(spark, path):
+                sinks.write_parquet(spark.read.parquet(table_dir(transform_dir, name)), path, mode="overwrite")
+    else:
+        raise ValueError(f"unknown phase {phase!r}")
+
+
+def _extract_names():
+    from retailstar.sources.tables import CHANGE_KEYS, REFERENCE_TABLES
+    return REFERENCE_TABLES + tuple(CHANGE_KEYS)
+
+
+def staged_build(spark: SparkSession, source_dir: str, stage_dir: str, now) -> dict[str, DataFrame]:
+    """All three phases in order; rerunning after a stop resumes at the first unfinished table."""
+    for phase in PHASES:
+        run_phase(spark, phase, source_dir, stage_dir, now)
+    return read_warehouse(spark, table_dir(stage_dir, "load"))
