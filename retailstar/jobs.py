@@ -638,3 +638,32 @@ def partition_maintenance(spark: SparkSession, source_dir: str, now: dt.datetime
     sinks.write_parquet(distribution, f"{sess_root}/distribution")
     sinks.write_parquet(partitions.partition_health(distribution), f"{sess_root}/health")
     return partitions.partition_maintenance(tables, now)
+
+
+# ---------------------------------------------------------------- staging export
+
+def staging_normalize_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalise the flat staging export into seven typed source tables; write them and count.
+
+    Per table: rows written, and how many of their keys the source tables do
+    not hold yet (new customers, products and orders from the export).
+    """
+    from retailstar.plans import staging
+    root = sess.run_dir(spark, "staging")
+    refs = {n: read_table(spark, source_dir, n) for n in REFERENCE_TABLES}
+    tables = staging.normalize_staging(read_table(spark, source_dir, "retail_staged_order"),
+                                       refs["retail_segment"], refs["retail_category"], refs["retail_subcategory"])
+    keys = {"retail_segment": ("segment_id",), "retail_category": ("category_id",),
+            "retail_subcategory": ("subcategory_id",), **CHANGE_KEYS}
+    parts = []
+    for name, df in tables.items():
+        written = _write_and_read(df, f"{root}/{name}")
+        existing = read_table(spark, source_dir, name).select(*keys[name]).distinct()
+        new_keys = written.select(*keys[name]).distinct().join(existing, list(keys[name]), "left_anti")
+        parts.append(written.agg(F.count(F.lit(1)).alias("record_count"))
+                     .crossJoin(new_keys.agg(F.count(F.lit(1)).alias("new_keys")))
+                     .select(F.lit(name).alias("table_name"), "record_count", "new_keys"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
