@@ -2,8 +2,10 @@
 
 A ``row_number()`` over the whole table runs in one task.  Instead:
 
-1. the rows are checkpointed once to the shared checkpoint folder, so the
-   passes below read stored rows instead of recomputing the plan;
+1. the rows are counted; an input of at most one bucket is numbered by a
+   single ordered ``row_number`` (a bounded task), a larger one is
+   checkpointed once to the shared checkpoint folder, so the passes below
+   read stored rows instead of recomputing the plan;
 2. a sample of natural keys (bounded by the bucket count, not by the data)
    is collected and cut into bucket boundaries;
 3. each row's bucket is found by a binary search written as nested ``CASE``
@@ -70,8 +72,11 @@ def dense_keys(df: DataFrame, natural_key, key_name: str, start: int = 0,
     """
     cols = list(natural_key)
     spark = df.sparkSession
+    n = df.count()
+    if n <= rows_per_bucket:
+        # One bucket: a single ordered row_number, bounded by rows_per_bucket rows.
+        return df.withColumn(key_name, (F.row_number().over(Window.orderBy(*cols)) + F.lit(start)).cast("bigint"))
     stored = df.checkpoint(eager=True)
-    n = stored.count()
     buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
     bounds = _boundaries(stored, cols, n, buckets) if buckets > 1 else []
     tagged = stored.withColumn("_bucket", _bucket_expr(cols, bounds) if bounds else F.lit(0))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +39,27 @@ def record_counts(tables: dict[str, DataFrame], names=None) -> DataFrame:
     return out
 
 
+REUSED_SOURCES = ("retail_order", "retail_order_line", "retail_return")
+
+
 def write_star(src: dict[str, DataFrame], root: str, now, today=None) -> dict[str, DataFrame]:
-    """Write the six tables under ``root`` and return them read back."""
+    """Write the six tables under ``root`` and return them read back.
+
+    The current state of orders, lines and returns feeds the calendar and
+    both facts; it is persisted for the duration of the build (memory, then
+    local disk; a lost block is recomputed from the same deterministic plan)
+    so the de-duplication runs once.
+    """
     spark = next(iter(src.values())).sparkSession
+    held = [src[n].persist(StorageLevel.MEMORY_AND_DISK) for n in REUSED_SOURCES if n in src]
+    try:
+        return _write_star(spark, src, root, now, today)
+    finally:
+        for df in held:
+            df.unpersist()
+
+
+def _write_star(spark, src, root, now, today):
     dims = star.build_dimensions(src, now, today)
     for name, df in dims.items():
         sinks.write_parquet(df, table_dir(root, name))
