@@ -62,6 +62,18 @@ def _boundaries(df: DataFrame, cols: list[str], n: int, buckets: int) -> list[tu
     return picked
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` cut from its lineage: a reliable checkpoint, or a written table when no
+    checkpoint folder is set."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    from retailstar.session import run_dir
+    path = run_dir(spark, "key-input")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def dense_keys(df: DataFrame, natural_key, key_name: str, start: int = 0,
                rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> DataFrame:
     """Number rows ``start + 1 .. start + n`` in byte order of ``natural_key``.
@@ -76,7 +88,7 @@ def dense_keys(df: DataFrame, natural_key, key_name: str, start: int = 0,
     if n <= rows_per_bucket:
         # One bucket: a single ordered row_number, bounded by rows_per_bucket rows.
         return df.withColumn(key_name, (F.row_number().over(Window.orderBy(*cols)) + F.lit(start)).cast("bigint"))
-    stored = df.checkpoint(eager=True)
+    stored = _stored(df)
     buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
     bounds = _boundaries(stored, cols, n, buckets) if buckets > 1 else []
     tagged = stored.withColumn("_bucket", _bucket_expr(cols, bounds) if bounds else F.lit(0))

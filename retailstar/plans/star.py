@@ -120,19 +120,24 @@ def keyed_dimension(rows: DataFrame, name: str, now, start: int = 0) -> DataFram
     return keyed.select(*cols, _stamp(now).alias("created_at"), _stamp(now).alias("updated_at"))
 
 
-def build_dimensions(src: dict[str, DataFrame], now, today=None) -> dict[str, DataFrame]:
-    """The four dimensions from current source rows (lazy)."""
+def dimension_builders(src: dict[str, DataFrame], now, today=None) -> dict:
+    """One zero-argument builder per dimension; builders are independent of each other."""
     return {
-        "dim_date": dim_date(src["retail_order"], src["retail_order_line"], now, today),
-        "dim_customer": keyed_dimension(
+        "dim_date": lambda: dim_date(src["retail_order"], src["retail_order_line"], now, today),
+        "dim_customer": lambda: keyed_dimension(
             customer_rows(src["retail_customer"], src["retail_segment"]), "dim_customer", now),
-        "dim_product": keyed_dimension(
+        "dim_product": lambda: keyed_dimension(
             product_rows(src["retail_product"], src["retail_subcategory"], src["retail_category"]),
             "dim_product", now),
-        "dim_return": keyed_dimension(return_rows(src["retail_return"]), "dim_return", now),
+        "dim_return": lambda: keyed_dimension(return_rows(src["retail_return"]), "dim_return", now),
     }
 
 
+def build_dimensions(src: dict[str, DataFrame], now, today=None) -> dict[str, DataFrame]:
+    """The four dimensions from current source rows."""
+    return {name: build() for name, build in dimension_builders(src, now, today).items()}
+
+
 def latest_return_per_order(returns: DataFrame) -> DataFrame:
     """Per order, the return with the latest stamp (ties: greatest return_id), any status."""
     return (returns.groupBy("order_id")

@@ -60,10 +60,13 @@ def write_star(src: dict[str, DataFrame], root: str, now, today=None) -> dict[st
 
 
 def _write_star(spark, src, root, now, today):
-    dims = star.build_dimensions(src, now, today)
-    for name, df in dims.items():
-        sinks.write_parquet(df, table_dir(root, name))
-    written = {name: spark.read.parquet(table_dir(root, name)) for name in dims}
+    def write_dimension(name, build):
+        sinks.write_parquet(build(), table_dir(root, name))
+        return spark.read.parquet(table_dir(root, name))
+
+    builders = star.dimension_builders(src, now, today)
+    written = sinks.run_concurrently({name: (lambda n=name, b=b: write_dimension(n, b))
+                                      for name, b in builders.items()})
     sales = star.fact_sales(src["retail_order_line"], src["retail_order"], src["retail_return"],
                             written, now)
     sinks.write_parquet(sales, table_dir(root, "fact_sales"))

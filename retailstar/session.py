@@ -12,10 +12,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Settings the jobs rely on: adaptive execution (runtime broadcast only below
+# the measured-size threshold, coalesced shuffle partitions, split skewed join
+# partitions), UTC for zone-less timestamps, dynamic partition overwrite.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
@@ -57,9 +61,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
-def run_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for one job run."""
-    base = checkpoint_dir(spark)
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder job runs write under: the checkpoint folder, else the SQL warehouse folder.
+
+    Both are settings the cluster names; neither is set here.
+    """
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
-    return os.path.join(base, "retailstar", f"{label}-{uuid.uuid4().hex[:12]}")
+        raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
+    return base
+
+
+def run_dir(spark: SparkSession, label: str) -> str:
+    """A new, unique folder under the shared folder for one job run."""
+    return os.path.join(shared_root(spark), "retailstar", f"{label}-{uuid.uuid4().hex[:12]}")

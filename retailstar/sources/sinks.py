@@ -6,6 +6,8 @@ plan reads it: each write goes to a new folder and readers are pointed at it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_FILE = 5_000_000
@@ -35,3 +37,14 @@ def read_csv_text(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
+
+
+def run_concurrently(tasks: dict, workers: int = 4) -> dict:
+    """Run independent zero-argument tasks (each submitting its own Spark jobs) side by side.
+
+    Spark schedules jobs from several threads at once, so small independent
+    writes fill the executors instead of waiting for each other.
+    """
+    with ThreadPoolExecutor(max_workers=min(workers, max(1, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
