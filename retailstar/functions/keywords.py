@@ -32,3 +32,11 @@ def keyword_set(text: Column) -> Column:
     kept = F.filter(words, lambda w: F.array_contains(vocabulary, w)
                     | F.exists(prefixes, lambda p: w.startswith(p)))
     return F.coalesce(F.array_sort(F.array_distinct(kept)), F.array().cast("array<string>"))
+
+
+def keyword_vocabulary() -> tuple[str, ...]:
+    return METRIC_WORDS + DIMENSION_WORDS + OPERATION_WORDS
+
+
+def keyword_prefixes() -> tuple[str, ...]:
+    return METRIC_WORDS + DIMENSION_WORDS

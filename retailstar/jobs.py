@@ -667,3 +667,101 @@ def staging_normalize_load(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL for the jobs above
+
+STAR_SALES_FACT_SQL = star_plans.STAR_SQL + """
+SELECT s.order_id, s.product_id, s.sales_key, c.customer_id, s.product_key IS NOT NULL AS product_known, s.date_key,
+       r.return_id, s.quantity, s.sales, s.discount, s.profit, s.shipping_cost
+FROM fact_sales s LEFT JOIN dim_customer c USING (customer_key) LEFT JOIN dim_return r USING (return_key)"""
+
+STAR_RETURN_FACT_SQL = star_plans.STAR_SQL + """
+SELECT f.return_id, f.return_fact_key, f.order_id, s.product_id AS linked_product_id, f.order_key, c.customer_id,
+       f.date_key, f.return_status, f.return_region
+FROM fact_return f LEFT JOIN fact_sales s ON s.sales_key = f.order_key
+LEFT JOIN dim_customer c ON c.customer_key = f.customer_key"""
+
+STAR_CUSTOMER_DIM_SQL = star_plans.STAR_SQL + """
+SELECT customer_key, customer_id, customer_name, country, state, city, postal_code, region, segment_name, market
+FROM dim_customer"""
+
+STAR_PRODUCT_DIM_SQL = star_plans.STAR_SQL + """
+SELECT product_key, product_id, product_name, subcategory_id, subcategory_name, category_id, category_name
+FROM dim_product"""
+
+DIM_DATE_EXTENDED_SQL = star_plans.STAR_SQL + """
+SELECT date_key, full_date, year, month, day, CAST(quarter(full_date) AS INTEGER) AS quarter,
+       monthname(full_date) AS month_name, CAST(weekofyear(full_date) AS INTEGER) AS week_of_year,
+       dayname(full_date) AS weekday_name
+FROM dim_date"""
+
+SOURCE_SNAPSHOT_EXTRACT_SQL = star_plans.STAR_SQL + """
+SELECT 'retail_customer' AS table_name, (SELECT count(*) FROM cur_customer) AS record_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM retail_customer)) AS version_rows
+UNION ALL SELECT 'retail_product', (SELECT count(*) FROM cur_product),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM retail_product))
+UNION ALL SELECT 'retail_order', (SELECT count(*) FROM cur_order),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM retail_order))
+UNION ALL SELECT 'retail_order_line', (SELECT count(*) FROM cur_line),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM retail_order_line))
+UNION ALL SELECT 'retail_return', (SELECT count(*) FROM cur_return),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM retail_return))"""
+
+FULL_STAR_BUILD_SQL = star_plans.STAR_SQL + """
+SELECT 'dim_date' AS table_name, (SELECT count(*) FROM dim_date) AS record_count
+UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM dim_customer)
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dim_product)
+UNION ALL SELECT 'dim_return', (SELECT count(*) FROM dim_return)
+UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM fact_sales)
+UNION ALL SELECT 'fact_return', (SELECT count(*) FROM fact_return)"""
+
+STAGED_PHASE_RERUN_SQL = FULL_STAR_BUILD_SQL
+
+MASK_NAME_LEVELS_SQL = star_plans.STAR_SQL + """
+, n AS (SELECT customer_id, string_split_regex(trim(regexp_replace(customer_name, '\\s+', ' ', 'g')), ' ') AS w,
+               customer_name IS NULL OR trim(customer_name) = '' AS blank
+        FROM cur_customer)
+SELECT customer_id,
+       CASE WHEN blank THEN '***' ELSE array_to_string(list_transform(w, lambda x: x[1] || repeat('*', length(x) - 1)), ' ')
+       END AS name_partial,
+       CASE WHEN blank THEN '***' ELSE '****' END AS name_full,
+       CASE WHEN blank THEN '***' WHEN len(w) >= 2 THEN w[1][1] || '*** ' || w[-1] ELSE w[1][1] || '***' END
+         AS name_show_last
+FROM n"""
+
+MASK_FOR_STORE_MANAGER_SQL = star_plans.STAR_SQL + """
+SELECT customer_id,
+       CASE WHEN customer_name IS NULL THEN NULL WHEN trim(customer_name) = '' THEN '***'
+            ELSE array_to_string(list_transform(string_split_regex(trim(customer_name), '\\s+'),
+                                                lambda x: x[1] || repeat('*', length(x) - 1)), ' ') END AS customer_name,
+       CASE WHEN postal_code IS NULL THEN NULL WHEN trim(postal_code) = '' THEN '*****'
+            WHEN length(trim(postal_code)) <= 3 THEN repeat('*', length(trim(postal_code)))
+            ELSE substr(trim(postal_code), 1, 3) || repeat('*', length(trim(postal_code)) - 3) END AS postal_code,
+       region
+FROM cur_customer"""
+
+MASKED_CSV_EXPORT_SQL = star_plans.STAR_SQL + """
+SELECT customer_id,
+       CASE WHEN customer_name IS NULL OR trim(customer_name) = '' THEN '***'
+            ELSE array_to_string(list_transform(string_split_regex(trim(customer_name), '\\s+'),
+                                                lambda x: x[1] || repeat('*', length(x) - 1)), ' ') END AS customer_name,
+       country, state, city,
+       CASE WHEN postal_code IS NULL OR trim(postal_code) = '' THEN '*****'
+            WHEN length(trim(postal_code)) <= 3 THEN repeat('*', length(trim(postal_code)))
+            ELSE substr(trim(postal_code), 1, 3) || repeat('*', length(trim(postal_code)) - 3) END AS postal_code,
+       market, region, segment_id
+FROM cur_customer"""
+
+
+def _money_mask_sql(c: str) -> str:
+    whole = f"regexp_replace(split_part(CAST({c} AS VARCHAR), '.', 1), '[^0-9]', '', 'g')"
+    frac = f"split_part(CAST({c} AS VARCHAR), '.', 2)"
+    return (f"CASE WHEN {c} IS NULL THEN '' ELSE (CASE WHEN length({whole}) > 2 "
+            f"THEN repeat('*', length({whole}) - 2) || right({whole}, 2) ELSE {whole} END) || '.' || {frac} END")
+
+
+MASK_LINE_MONEY_SQL = star_plans.STAR_SQL + f"""
+SELECT order_id, product_id, {_money_mask_sql('sales')} AS sales, {_money_mask_sql('profit')} AS profit,
+       {_money_mask_sql('shipping_cost')} AS shipping_cost, {_money_mask_sql('discount')} AS discount
+FROM cur_line"""

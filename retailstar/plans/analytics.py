@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailstar.functions.keywords import keyword_set
+from retailstar.functions.keywords import keyword_prefixes, keyword_set, keyword_vocabulary
 from retailstar.functions.numeric import (
     count_pct, count_pct_sql, exact_mean_sql, money_pct, money_pct_sql, plain_decimal_text)
 from retailstar.plans import catalog
@@ -363,3 +363,57 @@ lagged AS (SELECT *, lag(profit) OVER (PARTITION BY region ORDER BY month_start)
 SELECT region, month_start, profit, previous_profit, CAST(profit - previous_profit AS DECIMAL(23,2)) AS profit_change,
        {money_pct_sql('profit - previous_profit', 'previous_profit')} AS growth_pct
 FROM lagged ORDER BY region NULLS FIRST, month_start"""
+
+CATEGORY_DRILLDOWN_SQL = STAR_SQL + f"""
+SELECT product_name, revenue, units_sold, total_profit, {money_pct_sql('total_profit', 'revenue', 1)} AS profit_margin_pct,
+       order_priority
+FROM (SELECT p.product_name, CAST(sum(s.sales) AS DECIMAL(22,2)) AS revenue, CAST(sum(s.quantity) AS BIGINT) AS units_sold,
+             CAST(sum(s.profit) AS DECIMAL(22,2)) AS total_profit, max(o.order_priority) AS order_priority
+      FROM fact_sales s JOIN dim_product p USING (product_key) LEFT JOIN cur_order o ON o.order_id = s.order_id
+      WHERE p.category_name = 'Electronics' GROUP BY p.product_name)
+ORDER BY revenue DESC, product_name NULLS FIRST"""
+
+RECENT_DAILY_SALES_SQL = STAR_SQL + """
+, since AS (SELECT max(d.full_date) - INTERVAL 29 DAY AS d FROM fact_sales s JOIN dim_date d USING (date_key))
+SELECT d.full_date, dayname(d.full_date) AS day_of_week, count(*) AS transaction_count,
+       CAST(sum(s.sales) AS DECIMAL(22,2)) AS daily_sales, CAST(sum(s.profit) AS DECIMAL(22,2)) AS daily_profit
+FROM fact_sales s JOIN dim_date d USING (date_key), since
+WHERE d.full_date >= since.d GROUP BY d.full_date ORDER BY d.full_date DESC"""
+
+TOP_CUSTOMER_PRODUCTS_SQL = STAR_SQL + f"""
+, top AS (SELECT c.customer_id, c.customer_key FROM fact_sales s JOIN dim_customer c USING (customer_key)
+          GROUP BY c.customer_key, c.customer_id ORDER BY sum(s.sales) DESC, c.customer_id LIMIT 10),
+per AS (SELECT t.customer_id, p.category_name, CAST(sum(s.sales) AS DECIMAL(22,2)) AS category_sales,
+               CAST(sum(s.quantity) AS BIGINT) AS units
+        FROM fact_sales s JOIN top t USING (customer_key) JOIN dim_product p USING (product_key)
+        GROUP BY t.customer_id, p.category_name)
+SELECT customer_id, category_name, category_sales, units,
+       {money_pct_sql('category_sales', 'sum(category_sales) OVER (PARTITION BY customer_id)')} AS share_pct
+FROM per ORDER BY customer_id, category_sales DESC, category_name NULLS FIRST"""
+
+RESULT_INSIGHT_SQL = STAR_SQL + """
+, r AS (SELECT c.region, CAST(sum(s.sales) AS DECIMAL(22,2)) AS total_sales
+        FROM fact_sales s JOIN dim_customer c USING (customer_key) GROUP BY c.region),
+a AS (SELECT min(total_sales) AS lo, max(total_sales) AS hi,
+             CAST(round(CAST(sum(total_sales) AS DECIMAL(38,10)) / count(total_sales), 2) AS DECIMAL(22,2)) AS mean,
+             count(*) AS n FROM r)
+SELECT lo AS min_value, hi AS max_value, mean AS mean_value, n AS row_count,
+       CASE WHEN n = 0 THEN 'No results found'
+            ELSE 'Values range: ' || CAST(lo AS VARCHAR) || ' to ' || CAST(hi AS VARCHAR) || ', avg: ' ||
+                 CAST(mean AS VARCHAR) || '. Total rows: ' || CAST(n AS VARCHAR) END AS insight
+FROM a"""
+
+_VOCABULARY = ", ".join(f"'{w}'" for w in keyword_vocabulary())
+_PREFIXES = ", ".join(f"'{w}'" for w in keyword_prefixes())
+
+QUESTION_KEYWORDS_SQL = f"""
+WITH words AS (
+  SELECT conv_id, turn, unnest(string_split_regex(trim(regexp_replace(lower(text), '[?!''.,:;]', ' ', 'g')), '\\s+')) AS w
+  FROM conversations WHERE role = 'user'),
+kept AS (
+  SELECT conv_id, turn, list_sort(list_distinct(list(w) FILTER (WHERE w IN ({_VOCABULARY})
+           OR len(list_filter([{_PREFIXES}], lambda p: starts_with(w, p))) > 0))) AS keywords
+  FROM words GROUP BY conv_id, turn)
+SELECT c.conv_id, c.turn, coalesce(k.keywords, []::VARCHAR[]) AS keywords
+FROM (SELECT conv_id, turn FROM conversations WHERE role = 'user') c
+LEFT JOIN kept k ON k.conv_id = c.conv_id AND k.turn = c.turn"""

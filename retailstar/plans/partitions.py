@@ -153,3 +153,52 @@ def partition_maintenance(tables: dict[str, DataFrame], now) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_WIDE = """
+WITH cur_order AS (SELECT * FROM retail_order
+                   QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY tbl_last_dt DESC) = 1),
+cur_line AS (SELECT * FROM retail_order_line
+             QUALIFY row_number() OVER (PARTITION BY order_id, product_id ORDER BY tbl_last_dt DESC) = 1),
+cur_return AS (SELECT * FROM retail_return
+               QUALIFY row_number() OVER (PARTITION BY return_id ORDER BY tbl_last_dt DESC) = 1),
+wide AS (SELECT l.order_id, l.product_id, l.sales, o.order_date, strftime(o.order_date, '%Y-%m') AS month
+         FROM cur_line l JOIN cur_order o USING (order_id)),
+rets AS (SELECT strftime(o.order_date, '%Y-%m') AS month FROM cur_return r JOIN cur_order o USING (order_id))"""
+
+PARTITION_ORDERS_MONTHLY_SQL = _WIDE + """
+SELECT month, count(*) AS row_count FROM wide GROUP BY month ORDER BY month"""
+
+PARTITION_RETURNS_MONTHLY_SQL = _WIDE + """
+SELECT month, count(*) AS row_count FROM rets GROUP BY month ORDER BY month"""
+
+READ_MONTH_RANGE_SQL = _WIDE + """
+SELECT order_id, product_id, order_date, sales FROM wide
+WHERE order_date BETWEEN DATE '2025-01-15' AND DATE '2025-03-10'"""
+
+ARCHIVE_MONTH_SQL = _WIDE + """
+SELECT '2025-01' AS month, count(*) AS exported_rows FROM wide WHERE month = '2025-01'"""
+
+DROP_MONTH_SQL = """
+SELECT '2025-01' AS month, FALSE AS dropped, CAST(0 AS BIGINT) AS rows_removed"""
+
+PARTITION_COVERAGE_SQL = _WIDE + """
+, counts AS (SELECT month, count(*) AS n FROM wide GROUP BY month),
+months AS (SELECT CAST(unnest(generate_series(
+             CAST((SELECT min(month) FROM counts) || '-01' AS DATE),
+             CAST(date_trunc('month', (SELECT max(order_date) FROM retail_order)) + INTERVAL 1 MONTH AS DATE),
+             INTERVAL 1 MONTH)) AS DATE) AS range_start)
+SELECT 'orders_' || strftime(range_start, '%Y_%m') AS partition_name, range_start,
+       CAST(range_start + INTERVAL 1 MONTH AS DATE) AS range_end, coalesce(c.n, 0) AS row_count
+FROM months LEFT JOIN counts c ON c.month = strftime(range_start, '%Y-%m') ORDER BY range_start"""
+
+PARTITION_MAINTENANCE_SQL = _WIDE + """
+, nxt AS (SELECT strftime(date_trunc('month', max(order_date)) + INTERVAL 1 MONTH, '%Y-%m') AS m FROM retail_order),
+t AS (SELECT 'orders_wide' AS table_name, month FROM wide UNION ALL SELECT 'returns', month FROM rets),
+s AS (SELECT table_name, count(DISTINCT month) AS pc, count(*) AS total, min(month) AS lo, max(month) AS hi
+      FROM t GROUP BY table_name)
+SELECT table_name, (SELECT m FROM nxt) AS next_partition, pc AS partition_count, total AS total_rows,
+       CAST(datediff('month', CAST(lo || '-01' AS DATE), CAST(hi || '-01' AS DATE)) + 1 - pc AS BIGINT) AS empty_months
+FROM s"""
