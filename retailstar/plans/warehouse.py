@@ -258,11 +258,10 @@ def run_phase(spark: SparkSession, phase: str, source_dir: str, stage_dir: str,
                 sinks.write_parquet(df, path, mode="overwrite")
     elif phase == "transform":
         src = {n: spark.read.parquet(table_dir(extract_dir, n)) for n in _extract_names()}
-        dims = star.build_dimensions(src, now)
-        for name, df in dims.items():
+        for name, build in star.dimension_builders(src, now).items():
             path = table_dir(transform_dir, name)
             if not _done(spark, path):
-                sinks.write_parquet(df, path, mode="overwrite")
+                sinks.write_parquet(build(), path, mode="overwrite")
         saved = {n: spark.read.parquet(table_dir(transform_dir, n)) for n in star.DIMENSIONS}
         sales_path = table_dir(transform_dir, "fact_sales")
         if not _done(spark, sales_path):
