@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from retailstar.plans import star, warehouse
 from retailstar.sources import sinks
-from retailstar.sources.tables import CHANGE_KEYS, SCHEMAS
+from retailstar.sources.tables import CHANGE_KEYS, SCHEMAS, current_sources
 
 ENVELOPE_FIELDS: list[T.StructField] = []
 for _name in CHANGE_KEYS:
@@ -56,20 +56,6 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return row["warehouse"] if row else None
 
 
-def empty_warehouse(spark: SparkSession, reference: dict[str, DataFrame], root: str, now) -> dict[str, DataFrame]:
-    """Six empty warehouse tables with their schemas."""
-    empty = {n: spark.createDataFrame([], SCHEMAS[n]) for n in CHANGE_KEYS}
-    src = {**reference, **empty}
-    dims = star.build_dimensions(src, now)
-    tables = {n: df.limit(0) for n, df in dims.items()}
-    tables = warehouse.write_tables(tables, root)
-    sales = star.fact_sales(empty["retail_order_line"], empty["retail_order"], empty["retail_return"], tables, now)
-    tables.update(warehouse.write_tables({"fact_sales": sales.limit(0)}, root))
-    returns = star.fact_return(empty["retail_return"], empty["retail_order"], tables, tables["fact_sales"], now)
-    tables.update(warehouse.write_tables({"fact_return": returns.limit(0)}, root))
-    return tables
-
-
 def apply_change_batch(batch: DataFrame, batch_id: int, reference: dict[str, DataFrame], root: str) -> None:
     """Apply one micro-batch of change rows to the warehouse; skip it when already committed."""
     spark = batch.sparkSession
@@ -84,13 +70,15 @@ def apply_change_batch(batch: DataFrame, batch_id: int, reference: dict[str, Dat
     versions = {**reference, **{n: _from_envelope(known, n) for n in CHANGE_KEYS}}
     changes = {n: _from_envelope(this, n).distinct() for n in CHANGE_KEYS}
     previous = latest_version(spark, root)
+    target = f"{root}/warehouse/batch-{batch_id}"
     if previous is None:
-        current = empty_warehouse(spark, reference, f"{root}/warehouse/empty-{batch_id}", now)
+        # Nothing applied yet: the warehouse is a full build of the rows that have arrived.
+        written = warehouse.write_star(current_sources(versions), target, now)
+        loaded = written["fact_sales"].count()
     else:
-        current = warehouse.read_warehouse(spark, previous)
-    target = f"{root}/warehouse/batch-{batch_id}"
-    written = warehouse.incremental_refresh(versions, changes, current, target, now)
-    loaded = written.pop("_touched_lines").count()
+        written = warehouse.incremental_refresh(versions, changes, warehouse.read_warehouse(spark, previous),
+                                                target, now)
+        loaded = written.pop("_touched_lines").count()
     commit = spark.createDataFrame([(batch_id, target, loaded, now)],
                                    "batch_id long, warehouse string, loaded_lines long, committed_at timestamp_ntz")
     sinks.write_parquet(commit, f"{root}/commits", mode="append")
