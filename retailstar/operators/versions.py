@@ -9,16 +9,15 @@ from pyspark.sql import types as T
 STAMP = "tbl_last_dt"
 
 
-def current_state(versions: DataFrame, keys, cluster_by=None) -> DataFrame:
+def current_state(versions: DataFrame, keys) -> DataFrame:
     """Keep, per natural key, the version with the latest stamp.
 
-    Exact copies collapse to one row.  ``cluster_by`` (a prefix of the key)
-    hash-partitions the rows first so that later joins on that prefix reuse the
-    same exchange instead of shuffling the table again.
+    Exact copies collapse to one row.  The plan is a ``row_number() = 1``
+    window, so Spark keeps only each key's newest row per input partition
+    before the shuffle (a partial group limit): a key with a huge number of
+    versions or repeated copies never reaches one task whole.
     """
     keys = list(keys)
-    if cluster_by:
-        versions = versions.repartition(*cluster_by)
     latest = Window.partitionBy(*keys).orderBy(F.col(STAMP).desc())
     return (versions.withColumn("_version", F.row_number().over(latest))
             .filter(F.col("_version") == 1).drop("_version"))

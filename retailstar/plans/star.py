@@ -1,9 +1,8 @@
 """Star-schema transform: four dimensions and two facts from current source rows.
 
-Surrogate keys are dense, 1..n in byte order of the natural key.  Every join
-of the fact build is on ``order_id`` first (lines, orders and returns are
-clustered by it when their current state is taken), then lookups into the
-dimensions.  Only the fixed-size reference tables and the calendar are
+Surrogate keys are dense, 1..n in byte order of the natural key.  The fact
+build joins lines to their order and latest return on ``order_id`` (a hot
+order is split by adaptive skew handling), then looks up the dimensions.  Only the fixed-size reference tables and the calendar are
 broadcast explicitly; for customer and product dimensions, whose size grows
 with the data, adaptive execution broadcasts them only when their measured
 size is under the threshold and otherwise runs a skew-aware sort-merge join.

@@ -26,10 +26,6 @@ CHANGE_KEYS = {
     "retail_return": ("return_id",),
 }
 
-# Tables keyed by order whose current state is clustered by order_id, so that
-# the joins of the fact build on order_id reuse the partitioning of the
-# de-duplication instead of shuffling the table again.
-ORDER_CLUSTERED = ("retail_order", "retail_order_line")
 
 MONEY = T.DecimalType(12, 2)
 RATE = T.DecimalType(5, 2)
@@ -105,8 +101,7 @@ def current_sources(versions: dict[str, DataFrame], until=None) -> dict[str, Dat
     for name, df in versions.items():
         if name in CHANGE_KEYS:
             df = stamped_until(df, until)
-            cluster = ("order_id",) if name in ORDER_CLUSTERED else None
-            out[name] = current_state(df, CHANGE_KEYS[name], cluster_by=cluster)
+            out[name] = current_state(df, CHANGE_KEYS[name])
         else:
             out[name] = df
     return out
