@@ -238,45 +238,42 @@ def refresh_run(spark: SparkSession, source_dir: str, root: str, until=None, gat
 PHASES = ("extract", "transform", "load")
 
 
-def _done(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, f"{path}/_SUCCESS")
+def phase_table(spark: SparkSession, phase_dir: str, name: str) -> DataFrame:
+    """A table saved by a phase: its finished attempt."""
+    path = sinks.finished_attempt(spark, table_dir(phase_dir, name))
+    if path is None:
+        raise RuntimeError(f"{name} has no finished output under {phase_dir}")
+    return spark.read.parquet(path)
 
 
 def run_phase(spark: SparkSession, phase: str, source_dir: str, stage_dir: str, now) -> None:
-    """Run one phase from the saved output of the previous one; a finished phase is skipped.
+    """Run one phase from the saved output of the previous one; finished tables are skipped.
 
     extract: current source rows -> stage/extract; transform: star tables ->
     stage/transform (dimensions first, facts from the saved dimensions); load:
-    saved transform output -> stage/warehouse.
+    saved transform output -> stage/load.  Each table is written once into an
+    attempt folder; a stopped run's unfinished attempt is left aside, never
+    overwritten.
     """
     extract_dir, transform_dir, load_dir = (table_dir(stage_dir, p) for p in PHASES)
     if phase == "extract":
         src = current_sources(read_sources(spark, source_dir))
         for name, df in src.items():
-            path = table_dir(extract_dir, name)
-            if not _done(spark, path):
-                sinks.write_parquet(df, path, mode="overwrite")
+            sinks.write_once(spark, table_dir(extract_dir, name), lambda df=df: df)
     elif phase == "transform":
-        src = {n: spark.read.parquet(table_dir(extract_dir, n)) for n in _extract_names()}
+        src = {n: phase_table(spark, extract_dir, n) for n in _extract_names()}
         for name, build in star.dimension_builders(src, now).items():
-            path = table_dir(transform_dir, name)
-            if not _done(spark, path):
-                sinks.write_parquet(build(), path, mode="overwrite")
-        saved = {n: spark.read.parquet(table_dir(transform_dir, n)) for n in star.DIMENSIONS}
-        sales_path = table_dir(transform_dir, "fact_sales")
-        if not _done(spark, sales_path):
-            sales = star.fact_sales(src["retail_order_line"], src["retail_order"], src["retail_return"], saved, now)
-            sinks.write_parquet(sales, sales_path, mode="overwrite")
-        return_path = table_dir(transform_dir, "fact_return")
-        if not _done(spark, return_path):
-            returns = star.fact_return(src["retail_return"], src["retail_order"], saved,
-                                       spark.read.parquet(sales_path), now)
-            sinks.write_parquet(returns, return_path, mode="overwrite")
+            sinks.write_once(spark, table_dir(transform_dir, name), build)
+        saved = {n: phase_table(spark, transform_dir, n) for n in star.DIMENSIONS}
+        sinks.write_once(spark, table_dir(transform_dir, "fact_sales"), lambda: star.fact_sales(
+            src["retail_order_line"], src["retail_order"], src["retail_return"], saved, now))
+        sales = phase_table(spark, transform_dir, "fact_sales")
+        sinks.write_once(spark, table_dir(transform_dir, "fact_return"), lambda: star.fact_return(
+            src["retail_return"], src["retail_order"], saved, sales, now))
     elif phase == "load":
         for name in star.WAREHOUSE_TABLES:
-            path = table_dir(load_dir, name)
-            if not _done(spark, path):
-                sinks.write_parquet(spark.read.parquet(table_dir(transform_dir, name)), path, mode="overwrite")
+            sinks.write_once(spark, table_dir(load_dir, name),
+                             lambda name=name: phase_table(spark, transform_dir, name))
     else:
         raise ValueError(f"unknown phase {phase!r}")
 
@@ -290,4 +287,4 @@ def staged_build(spark: SparkSession, source_dir: str, stage_dir: str, now) -> d
     """All three phases in order; rerunning after a stop resumes at the first unfinished table."""
     for phase in PHASES:
         run_phase(spark, phase, source_dir, stage_dir, now)
-    return read_warehouse(spark, table_dir(stage_dir, "load"))
+    return {n: phase_table(spark, table_dir(stage_dir, "load"), n) for n in star.WAREHOUSE_TABLES}

@@ -48,3 +48,52 @@ def run_concurrently(tasks: dict, workers: int = 4) -> dict:
     with ThreadPoolExecutor(max_workers=min(workers, max(1, len(tasks)))) as pool:
         futures = {name: pool.submit(task) for name, task in tasks.items()}
         return {name: f.result() for name, f in futures.items()}
+
+
+# ---------------------------------------------------------------- write-once attempts
+#
+# A step that may be rerun (a stopped phase, a replayed stream batch) writes
+# into a new ``attempt=<id>`` folder and never overwrites: the finished attempt
+# is the one with Spark's ``_SUCCESS`` marker, or the one a commit record
+# names.  Nothing earlier runs wrote is ever deleted.
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def new_attempt() -> str:
+    import uuid
+    return "a" + uuid.uuid4().hex[:16]
+
+
+def finished_attempt(spark: SparkSession, base: str) -> str | None:
+    """The first attempt folder under ``base`` whose write finished, or None."""
+    p, fs = _hadoop_path(spark, base)
+    if not fs.exists(p):
+        return None
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p)
+                   if s.isDirectory() and s.getPath().getName().startswith("attempt="))
+    for name in names:
+        if path_exists(spark, f"{base}/{name}/_SUCCESS"):
+            return f"{base}/{name}"
+    return None
+
+
+def write_once(spark: SparkSession, base: str, build) -> str:
+    """Write ``build()`` to a new attempt under ``base`` unless one already finished.
+
+    ``build`` is only called when a write is needed.  Returns the finished folder.
+    """
+    done = finished_attempt(spark, base)
+    if done is not None:
+        return done
+    path = f"{base}/attempt={new_attempt()}"
+    write_parquet(build(), path)
+    return path

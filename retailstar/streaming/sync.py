@@ -2,11 +2,12 @@
 
 The five change-extract tables are read as file streams and unioned into one
 stream of change rows.  Each micro-batch is applied with ``foreachBatch``:
-its rows are stored with the source copy the sync keeps (a folder per batch,
-overwritten on replay), the incremental refresh runs against the previous
+its rows are stored with the source copy the sync keeps (a folder per batch
+and attempt), the incremental refresh runs against the previous
 batch's warehouse and writes a new warehouse version, and a commit row is
 appended last.  A batch whose commit row exists is skipped, so replaying a
-batch or restarting the query changes nothing.  Late rows (old orders with new
+batch or restarting the query changes nothing; every write goes to a new
+attempt folder, so nothing an earlier run wrote is overwritten.  Late rows (old orders with new
 stamps) are ordinary changes: nothing is dropped by event time.
 """
 
@@ -42,10 +43,9 @@ def _from_envelope(df: DataFrame, name: str) -> DataFrame:
 
 
 def _committed(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root}/commits")
-    except Exception:
+    if not sinks.path_exists(spark, f"{root}/commits"):
         return None
+    return spark.read.parquet(f"{root}/commits")
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
@@ -57,20 +57,31 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 
 
 def apply_change_batch(batch: DataFrame, batch_id: int, reference: dict[str, DataFrame], root: str) -> None:
-    """Apply one micro-batch of change rows to the warehouse; skip it when already committed."""
+    """Apply one micro-batch of change rows to the warehouse; skip it when already committed.
+
+    The batch's rows and the new warehouse version go to folders named by a
+    new attempt; the commit row, appended last, names them.  An unfinished
+    attempt of a stopped run is never read and never overwritten.
+    """
     spark = batch.sparkSession
     commits = _committed(spark, root)
-    if commits is not None and commits.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
+    if commits is not None and not commits.filter(F.col("batch_id") == batch_id).isEmpty():
         return
     now = dt.datetime.now().replace(microsecond=0)
-    sinks.write_parquet(batch, f"{root}/source/batch={batch_id}", mode="overwrite")
-    stored = spark.read.parquet(f"{root}/source")
-    known = stored.filter(F.col("batch") <= batch_id)
-    this = stored.filter(F.col("batch") == batch_id)
+    attempt = sinks.new_attempt()
+    this_path = f"{root}/source/batch={batch_id}/attempt={attempt}"
+    sinks.write_parquet(batch, this_path)
+    this = spark.read.parquet(this_path)
+    known = this
+    if commits is not None:
+        stored = spark.read.parquet(f"{root}/source")
+        applied = commits.select(F.col("batch_id").cast("int").alias("batch"), F.col("source_attempt").alias("attempt"))
+        earlier = stored.join(applied, ["batch", "attempt"], "left_semi").select(*this.columns)
+        known = earlier.unionByName(this)
     versions = {**reference, **{n: _from_envelope(known, n) for n in CHANGE_KEYS}}
     changes = {n: _from_envelope(this, n).distinct() for n in CHANGE_KEYS}
     previous = latest_version(spark, root)
-    target = f"{root}/warehouse/batch-{batch_id}"
+    target = f"{root}/warehouse/batch-{batch_id}-{attempt}"
     if previous is None:
         # Nothing applied yet: the warehouse is a full build of the rows that have arrived.
         written = warehouse.write_star(current_sources(versions), target, now)
@@ -79,8 +90,9 @@ def apply_change_batch(batch: DataFrame, batch_id: int, reference: dict[str, Dat
         written = warehouse.incremental_refresh(versions, changes, warehouse.read_warehouse(spark, previous),
                                                 target, now)
         loaded = written.pop("_touched_lines").count()
-    commit = spark.createDataFrame([(batch_id, target, loaded, now)],
-                                   "batch_id long, warehouse string, loaded_lines long, committed_at timestamp_ntz")
+    commit = spark.createDataFrame(
+        [(batch_id, attempt, target, loaded, now)],
+        "batch_id long, source_attempt string, warehouse string, loaded_lines long, committed_at timestamp_ntz")
     sinks.write_parquet(commit, f"{root}/commits", mode="append")
 
 

@@ -1,10 +1,11 @@
 """Order uploads ingested as they arrive, with the bulk load's accept and reject rules.
 
 Upload rows arrive as files in a folder; each micro-batch is applied with
-``foreachBatch``.  A batch's outputs are written to folders named by the
-batch id (overwritten on replay), and the rows accepted by earlier batches
-count as existing source rows, so a replayed or restarted batch produces
-exactly the same rows: nothing is applied twice and nothing is lost.
+``foreachBatch``.  The rows accepted by earlier batches count as existing
+source rows, so a replayed or restarted batch produces
+exactly the same rows: nothing is applied twice and nothing is lost.  Each
+batch writes into a new attempt folder and is made visible by a commit row,
+so a replay never overwrites what an earlier run wrote.
 """
 
 from __future__ import annotations
@@ -22,31 +23,55 @@ UPLOAD_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.Stru
                              + [T.StructField(c, T.StringType()) for c in ingest.ORDER_UPLOAD_COLUMNS])
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int, columns) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` under ``path`` (partitioned by batch)."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
+OUTPUTS = ("status", "retail_order", "retail_order_line", "rejects")
+
+
+def _commits(spark: SparkSession, out_root: str) -> DataFrame | None:
+    if not sinks.path_exists(spark, f"{out_root}/commits"):
+        return None
+    return spark.read.parquet(f"{out_root}/commits")
+
+
+def committed(spark: SparkSession, out_root: str, name: str) -> DataFrame | None:
+    """Rows of one output written by committed batches (columns ``batch`` and the output's own)."""
+    commits = _commits(spark, out_root)
+    if commits is None or not sinks.path_exists(spark, f"{out_root}/{name}"):
         return None
-    return df.filter(F.col("batch") < batch_id).select(*columns)
+    rows = spark.read.parquet(f"{out_root}/{name}")
+    return rows.join(commits.select("batch", "attempt"), ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def apply_upload_batch(batch: DataFrame, batch_id: int, versions: dict[str, DataFrame], out_root: str, now) -> None:
-    """Apply one micro-batch of upload rows against the sources plus earlier accepted rows."""
+    """Apply one micro-batch of upload rows against the sources plus earlier accepted rows.
+
+    Outputs go to a new attempt folder per batch; the commit row, appended
+    last, makes them visible.  A batch already committed is skipped, so a
+    replay changes nothing.
+    """
     spark = batch.sparkSession
+    commits = _commits(spark, out_root)
+    if commits is not None and not commits.filter(F.col("batch") == batch_id).isEmpty():
+        return
     src = dict(versions)
     for name in ("retail_order", "retail_order_line"):
-        earlier = _earlier(spark, f"{out_root}/{name}", batch_id, versions[name].columns)
+        earlier = committed(spark, out_root, name)
         if earlier is not None:
-            src[name] = versions[name].unionByName(earlier)
+            src[name] = versions[name].unionByName(
+                earlier.filter(F.col("batch") < batch_id).select(*versions[name].columns))
+    attempt = sinks.new_attempt()
+
+    def folder(name: str) -> str:
+        return f"{out_root}/{name}/batch={batch_id}/attempt={attempt}"
+
     status = ingest.order_upload_status(ingest.coerce_order_rows(batch), src)
-    stored_path = f"{out_root}/status/batch={batch_id}"
-    sinks.write_parquet(status.drop("batch"), stored_path, mode="overwrite")
-    stored = spark.read.parquet(stored_path)
+    sinks.write_parquet(status, folder("status"))
+    stored = spark.read.parquet(folder("status"))
     headers, lines = ingest.accepted_orders(stored, now)
-    sinks.write_parquet(headers, f"{out_root}/retail_order/batch={batch_id}", mode="overwrite")
-    sinks.write_parquet(lines, f"{out_root}/retail_order_line/batch={batch_id}", mode="overwrite")
-    sinks.write_parquet(ingest.rejects(stored), f"{out_root}/rejects/batch={batch_id}", mode="overwrite")
+    sinks.write_parquet(headers, folder("retail_order"))
+    sinks.write_parquet(lines, folder("retail_order_line"))
+    sinks.write_parquet(ingest.rejects(stored), folder("rejects"))
+    commit = spark.createDataFrame([(batch_id, attempt, now)], "batch int, attempt string, committed_at timestamp_ntz")
+    sinks.write_parquet(commit, f"{out_root}/commits", mode="append")
 
 
 def upload_stream_ingest(spark: SparkSession, upload_dir: str, versions: dict[str, DataFrame], out_root: str,
@@ -70,4 +95,5 @@ def upload_stream_ingest(spark: SparkSession, upload_dir: str, versions: dict[st
 
 
 def upload_results(spark: SparkSession, out_root: str) -> DataFrame:
-    return ingest.order_upload_result(spark.read.parquet(f"{out_root}/status"))
+    """The per-row answers of all committed batches."""
+    return ingest.order_upload_result(committed(spark, out_root, "status"))

@@ -72,3 +72,22 @@ def test_rebuild_is_identical(spark, small_dir):
     b = write_star(src, run_dir(spark, "rebuild-b"), NOW)
     for name in star.WAREHOUSE_TABLES:
         assert a[name].exceptAll(b[name]).count() == 0 and b[name].exceptAll(a[name]).count() == 0
+
+
+def test_stopped_phase_resumes(spark, small_dir):
+    import os
+    from retailstar.plans.warehouse import PHASES, run_phase, staged_build
+    from retailstar.sources import sinks
+    stage = run_dir(spark, "phases")
+    run_phase(spark, "extract", small_dir, stage, NOW)
+    # A stopped transform leaves an attempt folder without Spark's success marker.
+    local = stage[len("file:"):] if stage.startswith("file:") else stage
+    os.makedirs(os.path.join(local, "transform", "dim_customer", "attempt=a0stopped"))
+    first = staged_build(spark, small_dir, stage, NOW)
+    again = staged_build(spark, small_dir, stage, NOW)
+    full = write_star(current_sources(read_sources(spark, small_dir)), run_dir(spark, "phases-full"), NOW)
+    for name in star.WAREHOUSE_TABLES:
+        assert first[name].exceptAll(full[name]).count() == 0 and full[name].exceptAll(first[name]).count() == 0
+        assert again[name].exceptAll(first[name]).count() == 0
+    assert sinks.finished_attempt(spark, f"{stage}/transform/dim_customer").endswith("attempt=a0stopped") is False
+    assert PHASES == ("extract", "transform", "load")
