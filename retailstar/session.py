@@ -14,20 +14,19 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime broadcast only below
 # the measured-size threshold, coalesced shuffle partitions, split skewed join
-# partitions), UTC for zone-less timestamps, dynamic partition overwrite.
+# partitions) and UTC for zone-less timestamps.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
 def build_session(master: str = "local[*]", app: str = "retailstar", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume (AQE, UTC, dynamic overwrite)."""
+    """A session with the settings the jobs assume (adaptive execution, UTC)."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
