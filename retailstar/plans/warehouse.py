@@ -158,11 +158,12 @@ def write_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame
 
 
 def incremental_refresh(versions_until: dict[str, DataFrame], changes: dict[str, DataFrame],
-                        dw: dict[str, DataFrame], root: str, now) -> dict[str, DataFrame]:
+                        dw: dict[str, DataFrame], root: str, now, mode: str = "upsert") -> dict[str, DataFrame]:
     """Apply one set of change rows to the warehouse ``dw``; write the new version under ``root``.
 
-    Returns the new tables read back, plus ``_touched_lines``: the sales-fact
-    rows rebuilt by this run.
+    ``mode`` is the fact load mode: "upsert" (default) or "append" (audit
+    trail).  Returns the new tables read back, plus ``_touched_lines``: the
+    sales-fact rows rebuilt by this run.
     """
     from retailstar.plans import refresh
     spark = next(iter(dw.values())).sparkSession
@@ -170,8 +171,9 @@ def incremental_refresh(versions_until: dict[str, DataFrame], changes: dict[str,
     work = table_dir(root, "_work")
     touched = write_tables({"touched": refresh.touched_orders(versions_until, changes, dw)}, work)["touched"]
     state = write_tables(refresh.touched_state(versions_until, touched), work)
-    sales = write_tables({"fact_sales": refresh.refresh_sales(state, touched, dw, dims, now)}, root)["fact_sales"]
-    returns = write_tables({"fact_return": refresh.refresh_returns(state, touched, dw, dims, sales, now)},
+    sales = write_tables({"fact_sales": refresh.refresh_sales(state, touched, dw, dims, now, mode)},
+                         root)["fact_sales"]
+    returns = write_tables({"fact_return": refresh.refresh_returns(state, touched, dw, dims, sales, now, mode)},
                            root)["fact_return"]
     out = {**dims, "fact_sales": sales, "fact_return": returns}
     out["_touched_lines"] = sales.join(touched, "order_id", "left_semi")
