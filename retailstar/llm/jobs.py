@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.llm import (
-    host_trust, language_id, length_packing, page_text, quality_classifier, quality_rules, token_lengths, web_archive,
+    decontamination, host_trust, jaccard_join, language_id, length_packing, page_text, quality_classifier, quality_rules,
+    suffix_dedup, token_lengths, web_archive,
 )
 
 
@@ -63,3 +64,19 @@ def page_archive_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training batches of all documents by token length."""
     return length_packing.pack(token_lengths.token_lengths(_table(spark, source_dir, "documents")))
+
+
+def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the item and the place."""
+    return decontamination.find_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the long strings that occur earlier in the corpus."""
+    return suffix_dedup.remove_repeats(_table(spark, source_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles, directly or through others."""
+    return jaccard_join.link_documents(_table(spark, source_dir, "documents"), n=4, percent=85)

@@ -197,3 +197,12 @@ def score(docs: DataFrame, vectors: np.ndarray, net: dict, text_col: str = "text
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
     return docs.select(*keep, F.col(text_col).alias("text")).mapInArrow(predict, f"{fields}, score double, predicted int")
+
+
+def keep_good(docs: DataFrame, vectors: np.ndarray, net: dict, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose score is at least ``least``."""
+    def select(batches):
+        for batch, data, offsets in text_blocks(batches, text_col):
+            yield batch.filter(pa.array(_probability(_features(data, offsets, vectors), net) >= least))
+
+    return docs.mapInArrow(select, docs.schema)
