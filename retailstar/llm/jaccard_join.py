@@ -28,9 +28,10 @@ from retailstar.llm.components import connected_components
 from retailstar.llm.storage import stored
 from retailstar.llm.text_arrays import mixed, span_hashes, summed_tables, text_blocks, words
 
-COUNT_SLOTS = 1 << 21
+COUNT_SLOTS = 1 << 22
 BUCKET_ROWS = 1 << 20
 BLOCK_ROWS = 1024
+GROUP_ROWS = 256
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -68,8 +69,20 @@ def _least_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-size * percent // 100)
 
 
+def _classes(docs: DataFrame, n: int) -> DataFrame:
+    """Size and class of each document's set; empty sets have no class."""
+    def run(batches):
+        for batch, data, offsets in text_blocks(batches):
+            sets = _sets(data, offsets, n)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
+                 pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64())], names=["doc_id", "n_shingles", "class"])
+
+    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, class long")
+
+
 def _first_columns(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Two kinds of rows: one per document (id, size, class), and packed (n-gram, class) entries by n-gram bucket."""
+    """(n-gram, class, size) entries of the first columns, packed by n-gram bucket."""
     def tally(batches):
         total = np.zeros(COUNT_SLOTS, np.int64)
         for _, data, offsets in text_blocks(batches):
@@ -80,49 +93,52 @@ def _first_columns(docs: DataFrame, n: int, percent: int) -> DataFrame:
     if frequency is None:
         frequency = np.zeros(COUNT_SLOTS, np.int64)
     buckets = int(1 + frequency.sum() * (100 - percent) // 100 // BUCKET_ROWS)
-    # Frequencies are compared by powers of two, as small differences are chance.
-    rank = np.log2(1 + frequency).astype(np.uint8)
+    # Each slot counts many n-grams, so a shared passage shows as a small excess over the mean.
+    rank = np.minimum(frequency * (2000 / max(frequency.mean(), 1)), 65535).astype(np.uint16)
 
     def split(batches):
-        for batch, data, offsets in text_blocks(batches):
-            sets = _sets(data, offsets, n)
-            ids = [_set_id(s) if len(s) else None for s in sets]
-            none = pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(ids, pa.int64()), *none],
-                names=["doc_id", "n_shingles", "class", "bucket", "entries"])
-            chosen, owner = [], []
-            for own, grams in {i: s for i, s in zip(ids, sets, strict=True) if i is not None}.items():
-                first = len(grams) - _least_overlap(len(grams), percent) + 1
-                order = np.argsort(rank[(grams % np.uint64(COUNT_SLOTS)).astype(np.int64)], kind="stable")[:first]
-                chosen.append(grams[order])
-                owner.append(np.full(first, own, np.int64))
-            if not chosen:
+        for _, data, offsets in text_blocks(batches):
+            distinct = {_set_id(s): s for s in _sets(data, offsets, n) if len(s)}
+            if not distinct:
                 continue
-            grams, owner = np.concatenate(chosen), np.concatenate(owner)
-            bucket = (grams >> np.uint64(20)) % np.uint64(buckets)
+            firsts = []
+            for grams in distinct.values():
+                order = np.argsort(rank[(grams % np.uint64(COUNT_SLOTS)).astype(np.int64)], kind="stable")
+                firsts.append(grams[order[:len(grams) - _least_overlap(len(grams), percent) + 1]])
+            grams, held = np.concatenate(firsts), [len(f) for f in firsts]
+            owner = np.repeat(np.array(list(distinct), np.int64), held)
+            size = np.repeat(np.array([len(s) for s in distinct.values()], np.int64), held)
+            bucket = ((grams >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
-            bucket = bucket[order]
-            cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
-            packed = [grams[order[a:b]].tobytes() + owner[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            empty = pa.nulls(len(packed), batch.column("doc_id").type), pa.nulls(len(packed), pa.int64()), pa.nulls(len(packed), pa.int64())
-            yield pa.RecordBatch.from_arrays([*empty, pa.array(bucket[cuts[:-1]].astype(np.int32)), pa.array(packed, pa.binary())],
-                                             names=["doc_id", "n_shingles", "class", "bucket", "entries"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(split, f"doc_id {kind}, n_shingles long, class long, bucket int, entries binary")
-
-
-def _candidates(table: pa.Table) -> pa.Table:
-    """Links from the smallest class to each other class that shares an n-gram."""
-    parts = [np.frombuffer(e, np.uint64).reshape(2, -1) for e in table.column("entries").to_pylist()]
-    grams, owner = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]).astype(np.int64)
-    order = np.lexsort((owner, grams))
-    grams, owner = grams[order], owner[order]
-    new = np.append(True, grams[1:] != grams[:-1])
-    lead = owner[np.flatnonzero(new)][np.cumsum(new) - 1]
-    pairs = np.unique(np.stack([lead, owner])[:, lead != owner], axis=1)
-    return pa.table({"a": pairs[0], "b": pairs[1]})
+            cuts = np.append(np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)), len(order))
+            packed = []
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                raw = b"".join(x[order[a:b]].tobytes() for x in (grams, owner, size))
+                packed.append(np.int64(len(raw)).tobytes() + pa.compress(raw, "zstd", asbytes=True))
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[order[cuts[:-1]]]), pa.array(packed, pa.binary())], names=["bucket", "entries"])
+
+    return docs.select("text").mapInArrow(split, "bucket int, entries binary")
+
+
+def _candidates(percent: int):
+    """Chains of classes that share an n-gram, in order of size.
+
+    A chain breaks where the next size is too large for a link.  Any two sizes that allow a link have
+    no break between them, so no pair is lost, and a chain has one link per class, not one per pair.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        parts = []
+        for entry in table.column("entries").to_pylist():
+            raw = pa.decompress(entry[8:], int(np.frombuffer(entry[:8], np.int64)[0]), "zstd", asbytes=True)
+            parts.append(np.frombuffer(raw, np.int64).reshape(3, -1))
+        grams, owner, size = np.concatenate(parts, axis=1)
+        order = np.lexsort((owner, size, grams))
+        grams, owner, size = grams[order], owner[order], size[order]
+        near = (grams[1:] == grams[:-1]) & (owner[1:] != owner[:-1]) & (100 * size[:-1] >= percent * size[1:])
+        pairs = np.stack([owner[:-1][near], owner[1:][near]])
+        pairs = np.unique(pairs, axis=1) if pairs.size else pairs
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+    return run
 
 
 def overlap_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -180,11 +196,26 @@ def _cluster_links(percent: int):
     return run
 
 
-def _links(rows: DataFrame, tasks: DataFrame, percent: int) -> DataFrame:
-    """Links found by comparing all rows of each task; several small tasks share one group."""
-    joined = tasks.join(rows, "class").withColumn("group", F.pmod("task", F.lit(4096)))
+def _links(texts: DataFrame, wanted: DataFrame, tasks: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links found by comparing all sets of each task; several small tasks share one group.
+
+    ``wanted`` names one document for each class, ``tasks`` the tasks that need the class.
+    """
+    def sets(batches):
+        for batch, data, offsets in text_blocks(batches):
+            found = _sets(data, offsets, n)
+            ids = np.array([_set_id(s) for s in found], np.int64)
+            same = np.flatnonzero(ids == batch.column("class").to_numpy())  # rows may share an id
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("tasks").take(pa.array(same)), pa.array(ids[same]), pa.array([found[k].tobytes() for k in same], pa.binary())],
+                names=["tasks", "class", "grams"])
+
+    groups = 1 + tasks.count() // GROUP_ROWS
+    needed = tasks.groupBy("class").agg(F.collect_set("task").alias("tasks")).join(wanted, "class")
     run = _cluster_links(percent)
-    return joined.select("group", "task", "class", "grams").groupBy("group").applyInArrow(lambda t: run(t), "a long, b long")
+    return texts.join(needed, "doc_id").select("text", "class", "tasks").mapInArrow(sets, "tasks array<long>, class long, grams binary") \
+        .select(F.explode("tasks").alias("task"), "class", "grams") \
+        .groupBy(F.pmod("task", F.lit(groups)).alias("group")).applyInArrow(lambda t: run(t), "a long, b long")
 
 
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
@@ -193,33 +224,18 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Two documents are linked if 100 * shared n-grams >= ``percent`` * n-grams of either.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    split = stored(_first_columns(texts, n, percent))
-    rows = split.filter("entries IS NULL").select("doc_id", "n_shingles", "class")
-    pairs = split.filter("entries IS NOT NULL").select("bucket", "entries").groupBy("bucket") \
-        .applyInArrow(lambda t: _candidates(t), "a long, b long")
+    rows = stored(_classes(texts, n))
+    chain = _candidates(percent)
+    pairs = _first_columns(texts, n, percent).groupBy("bucket").applyInArrow(lambda t: chain(t), "a long, b long")
     clusters = stored(connected_components(pairs, "a", "b"))
-
-    # The n-gram sets of one document of each class in a cluster.
-    wanted = rows.groupBy("class").agg(F.min("doc_id").alias("doc_id")) \
-        .join(clusters.withColumnRenamed("node", "class"), "class").select("doc_id", "class")
-
-    def sets(batches):
-        for batch, data, offsets in text_blocks(batches):
-            found = _sets(data, offsets, n)
-            ids = np.array([_set_id(s) for s in found], np.int64)
-            same = np.flatnonzero(ids == batch.column("class").to_numpy())  # rows may share an id
-            yield pa.RecordBatch.from_arrays([pa.array(ids[same]), pa.array([found[k].tobytes() for k in same], pa.binary())],
-                                             names=["class", "grams"])
-
-    matrix = stored(texts.join(wanted, "doc_id").mapInArrow(sets, "class long, grams binary"))
+    wanted = rows.groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     placed = stored(clusters.join(sizes, "component").select(
         F.col("node").alias("class"), "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")))
-    task = F.xxhash64("component", "block")
+    task = F.xxhash64("component", "block").alias("task")
     leaders = placed.filter("class = component AND blocks > 1") \
         .select("class", "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    found = stored(_links(matrix, placed.select("class", task.alias("task"))
-                          .unionByName(leaders.select("class", task.alias("task"))), percent))
+    found = stored(_links(texts, wanted, placed.select("class", task).unionByName(leaders.select("class", task)), n, percent))
     large = placed.filter("blocks > 1")
     if not large.isEmpty():
         # Rows not linked with the leader, in chunks, against every block of their cluster.
@@ -231,7 +247,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         each = F.xxhash64("component", "block", "chunk").alias("task")
         blocks = large.join(chunks, "component").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         spread = apart.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        found = found.unionByName(_links(matrix, blocks.select("class", each).unionByName(spread.select("class", each)), percent))
+        found = found.unionByName(_links(texts, wanted, blocks.select("class", each).unionByName(spread.select("class", each)), n, percent))
 
     groups = connected_components(found, "a", "b").withColumnRenamed("node", "class")
     named = rows.filter("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("first")) \

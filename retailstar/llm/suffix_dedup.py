@@ -4,8 +4,9 @@ Every byte covered by a ``WINDOW``-byte string that also starts earlier (in a do
 smaller id, or earlier in the same one) is removed.
 
 Equal strings have to meet in one task.  Each window is therefore dealt out by its anchor,
-the smallest hash among its short substrings, which depends on its content alone.  A run
-of neighbouring windows with one anchor travels as one stretch of text.  Stretches with
+the smallest hash among its short substrings, which depends on its content alone.  First
+the anchors alone are counted, as a window whose anchor occurs once has no equal.  Then each run
+of neighbouring windows with one repeated anchor travels as one stretch of text.  Stretches with
 equal text are reduced to the first of them before and after the shuffle.  In the task,
 a suffix array orders the windows that are left in two stages: suffixes smaller than their successors
 are sorted directly, and all others follow from them by scanning the buckets of first
@@ -28,6 +29,7 @@ from retailstar.llm.text_arrays import mixed, span_hashes, text_blocks
 WINDOW = 100
 GRAM = 24
 BUCKET_BYTES = 8 << 20
+LEAST_BUCKETS = 32
 MAP_BLOCK = 4 << 20
 _SPANS = "doc_key long, text_key long, start long, windows long"
 
@@ -191,11 +193,66 @@ _PARTS = (("anchor", np.uint64), ("content", np.uint64), ("doc", np.int64), ("te
           ("again", np.uint8))
 
 
+def _anchor_entries(buckets: int):
+    """Map side of the count: the anchors of each document, packed by bucket."""
+    def run(batches):
+        for batch, data, offsets in text_blocks(batches, most=MAP_BLOCK):
+            start, _, anchor, again = _anchors(data, offsets)
+            if not len(start):
+                continue
+            of = np.searchsorted(offsets, start, side="right") - 1
+            of, anchor = np.append(of, of[again]), np.append(anchor, anchor[again])
+            bucket = (anchor >> np.uint64(24)) % np.uint64(buckets)
+            order = np.lexsort((of, bucket))
+            of, anchor, bucket = of[order], anchor[order], bucket[order]
+            doc, text_key = (batch.column(c).to_numpy() for c in ("doc_key", "text_key"))
+            cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
+            packed = []
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                own, count = np.unique(of[a:b], return_counts=True)
+                packed.append(np.array([len(own), b - a]).tobytes() + doc[own].tobytes() + text_key[own].tobytes()
+                              + count.tobytes() + anchor[a:b].tobytes())
+            packed = [np.int64(len(p)).tobytes() + pa.compress(p, "zstd", asbytes=True) for p in packed]
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]].astype(np.int32)), pa.array(packed, pa.binary())],
+                                             names=["bucket", "packed"])
+    return run
+
+
+def _inflated(blob: bytes) -> bytes:
+    return pa.decompress(blob[8:], int(np.frombuffer(blob[:8], np.int64)[0]), "zstd", asbytes=True)
+
+
+def _repeated_anchors(table: pa.Table) -> pa.Table:
+    """Reduce side of the count: for each document, those of its anchors that occur more than once."""
+    docs, text_keys, anchors = [], [], []
+    for blob in table.column("packed").to_pylist():
+        raw = _inflated(blob)
+        n, total = np.frombuffer(raw, np.int64, 2)
+        doc, text_key, count = np.frombuffer(raw, np.int64, 3 * n, 16).reshape(3, n)
+        docs.append(np.repeat(doc, count))
+        text_keys.append(np.repeat(text_key, count))
+        anchors.append(np.frombuffer(raw, np.uint64, total, 16 + 24 * n))
+    anchor = np.concatenate(anchors)
+    order = np.argsort(anchor, kind="stable")
+    same = anchor[order[1:]] == anchor[order[:-1]]
+    kept = order[np.append(same, False) | np.append(False, same)]
+    doc, text_key, anchor = np.concatenate(docs)[kept], np.concatenate(text_keys)[kept], anchor[kept]
+    order = np.lexsort((text_key, doc))
+    doc, text_key, anchor = doc[order], text_key[order], anchor[order]
+    new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (text_key[1:] != text_key[:-1]))[:len(doc)])
+    cuts = np.append(new, len(doc))
+    return pa.table({"doc_key": doc[new], "text_key": text_key[new],
+                     "anchors": pa.array([anchor[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())})
+
+
 def _stretches(buckets: int):
-    """Map side: stretches by bucket, and the spans that an earlier equal stretch of the block already removes."""
+    """Map side of the comparison: stretches by bucket, and the spans that an earlier equal stretch of the block already removes."""
     def run(batches):
         for batch, data, offsets in text_blocks(batches, most=MAP_BLOCK):
             start, windows, anchor, again = _anchors(data, offsets)
+            wanted = np.frombuffer(b"".join(a for own in batch.column("anchors").to_pylist() for a in own), np.uint64)
+            chosen = np.isin(anchor, wanted)
+            start, windows, anchor, again = start[chosen], windows[chosen], anchor[chosen], again[chosen]
             if not len(start):
                 continue
             of = np.searchsorted(offsets, start, side="right") - 1
@@ -232,7 +289,7 @@ def _stretches(buckets: int):
 def _unpacked(packed: list[bytes]) -> tuple[dict[str, np.ndarray], np.ndarray]:
     parts, texts = {k: [] for k, _ in _PARTS}, []
     for blob in packed:
-        raw = pa.decompress(blob[8:], int(np.frombuffer(blob[:8], np.int64)[0]), "zstd", asbytes=True)
+        raw = _inflated(blob)
         n, at = int(np.frombuffer(raw[:8], np.int64)[0]), 8
         for k, t in _PARTS:
             parts[k].append(np.frombuffer(raw, t, n, at))
@@ -292,8 +349,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                        F.struct(F.lit(1).alias("_"), *[F.col(c) for c in carry]).alias("carried")) \
         .withColumn("doc_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(lowest))).withColumn("text_key", F.xxhash64("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + 4 * size // BUCKET_BYTES
-    dealt = rows.select("doc_key", "text_key", "text").mapInArrow(_stretches(buckets), f"bucket int, packed binary, {_SPANS}")
+    buckets = 1 + size // BUCKET_BYTES
+    counted = rows.select("doc_key", "text_key", "text") \
+        .mapInArrow(_anchor_entries(max(LEAST_BUCKETS, size // (4 * BUCKET_BYTES))), "bucket int, packed binary") \
+        .groupBy("bucket").applyInArrow(lambda t: _repeated_anchors(t), "doc_key long, text_key long, anchors binary") \
+        .groupBy("doc_key", "text_key").agg(F.collect_list("anchors").alias("anchors"))
+    # All columns come along, so that this join and the last one share one shuffle of the texts.
+    dealt = rows.join(counted, ["doc_key", "text_key"]).mapInArrow(_stretches(buckets), f"bucket int, packed binary, {_SPANS}")
     # One shuffle carries both: spans already decided pass through, packed stretches are compared.
     spread = dealt.withColumn("bucket", F.coalesce("bucket", -1 - F.pmod(F.xxhash64("doc_key"), F.lit(buckets)).cast("int")))
 
