@@ -298,20 +298,18 @@ def result_insight(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Example star query: sales, profit and lines per category and region in the latest year."""
-    dw = shared_warehouse(spark, source_dir)
+    """Example star query: sales, profit and lines per category and region."""
     return analytics.star_query(
-        dw, by=("category_name", "region"),
+        shared_warehouse(spark, source_dir), by=("category_name", "region"),
         measures={"total_sales": ("sum", "sales"), "total_profit": ("sum", "profit"), "lines": ("count", "*"),
-                  "largest_line": ("max", "sales")},
-        where=F.col("year") == F.lit(analytics.last_sales_date(dw).year), top=20)
+                  "largest_line": ("max", "sales")})
 
 
 def warehouse_sql(spark: SparkSession, source_dir: str) -> DataFrame:
     """Example caller SQL as the store manager: customers' names and postal codes arrive masked."""
     text = ("SELECT c.region, c.customer_name AS who, c.postal_code, SUM(s.sales) AS total_sales "
             "FROM fact_sales s JOIN dim_customer c ON c.customer_key = s.customer_key "
-            "GROUP BY c.region, c.customer_name, c.postal_code ORDER BY total_sales DESC LIMIT 25")
+            "GROUP BY c.region, c.customer_name, c.postal_code ORDER BY total_sales DESC")
     return analytics.warehouse_sql(shared_warehouse(spark, source_dir), text, masking_plans.STORE_MANAGER)
 
 
@@ -658,6 +656,8 @@ def staging_normalize_load(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = []
     for name, df in tables.items():
         written = _write_and_read(df, f"{root}/{name}")
+        if name == staging.REJECTED_LINES:
+            continue
         existing = read_table(spark, source_dir, name).select(*keys[name]).distinct()
         new_keys = written.select(*keys[name]).distinct().join(existing, list(keys[name]), "left_anti")
         parts.append(written.agg(F.count(F.lit(1)).alias("record_count"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailstar.plans.masking import STORE_MANAGER, mask_for_role
 from retailstar.functions.keywords import keyword_prefixes, keyword_set, keyword_vocabulary
 from retailstar.functions.numeric import (
     count_pct, count_pct_sql, exact_mean_sql, money_pct, money_pct_sql, plain_decimal_text)
@@ -221,29 +222,29 @@ STAR_JOINS = {
     "dim_date": ("date_key", ("full_date", "year", "month", "day")),
     "dim_return": ("return_key", ("return_id", "return_status", "return_region")),
 }
-STAR_MEASURES = ("sales", "quantity", "discount", "profit", "shipping_cost")
 _AGGREGATES = {"sum": F.sum, "count": F.count, "avg": F.avg, "min": F.min, "max": F.max}
 
 
-def star_query(dw, by=(), measures=None, where=None, having=None, top=None, order=None) -> DataFrame:
+def star_query(dw, by=(), measures=None, where=None, having=None, top=None, order=None,
+               dims=()) -> DataFrame:
     """Any grouped sum, count, avg, min or max over the sales fact and its dimension joins.
 
     ``by``: grouping columns from the fact or the joinable dimensions.
     ``measures``: ``{alias: (aggregate, column)}``, column ``"*"`` for a row count.
     ``where`` / ``having``: Column conditions before and after grouping.
     ``top``: keep the first ``top`` rows of ``order`` (default: first measure, descending).
-    Only the dimensions the columns need are joined (inner, as the catalog does).
+    Dimensions are joined for the columns in ``by`` and ``measures``; name in ``dims`` those that only
+    ``where`` needs.  No join drops a line: values of a missing dimension row are null.
     """
     measures = measures or {"total_sales": ("sum", "sales")}
     wanted = set(by) | {c for _, c in measures.values() if c != "*"}
-    if where is not None:
-        wanted |= {c for c in STAR_MEASURES if c in str(where)}
     fact = dw["fact_sales"]
     df = fact
     for dim, (key, cols) in STAR_JOINS.items():
-        if wanted & set(cols) or (where is not None and any(c in str(where) for c in cols)):
+        cols = [c for c in cols if c not in df.columns]
+        if dim in dims or wanted & set(cols):
             table = dw[dim].select(key, *cols)
-            df = df.join(F.broadcast(table) if dim == "dim_date" else table, key)
+            df = df.join(F.broadcast(table) if dim == "dim_date" else table, key, "left")
     if where is not None:
         df = df.filter(where)
     aggs = []
@@ -260,20 +261,22 @@ def star_query(dw, by=(), measures=None, where=None, having=None, top=None, orde
     return out.limit(top) if top else out
 
 
-def warehouse_sql(dw, text: str, role: str | None = None) -> DataFrame:
-    """Run caller SQL over the warehouse tables, registered as temporary views.
+def warehouse_sql(dw, text: str, role: str | None = STORE_MANAGER) -> DataFrame:
+    """Run a caller's query over the warehouse tables, registered as temporary views.
 
-    For the store manager role the customer dimension is masked before the
-    SQL runs, so no alias or expression in the caller's text can reach the raw
-    names or postal codes.
+    Unless another role is named, customers are masked before the query runs, so no alias or
+    expression can reach raw names or postal codes.  The text stands in a subquery, so only
+    queries run, and it cannot name files instead of tables.
     """
-    from retailstar.plans.masking import mask_for_role
     spark = next(iter(dw.values())).sparkSession
     for name, df in dw.items():
-        if name == "dim_customer":
-            df = mask_for_role(df, role)
-        df.createOrReplaceTempView(name)
-    return spark.sql(text)
+        (mask_for_role(df, role) if name == "dim_customer" else df).createOrReplaceTempView(name)
+    files = spark.conf.get("spark.sql.runSQLOnFiles")
+    spark.conf.set("spark.sql.runSQLOnFiles", "false")
+    try:
+        return spark.sql(f"SELECT * FROM (\n{text}\n)")
+    finally:
+        spark.conf.set("spark.sql.runSQLOnFiles", files)
 
 
 # ---------------------------------------------------------------- questions

@@ -74,7 +74,8 @@ def partition_coverage(table: DataFrame, now, prefix: str = "orders") -> DataFra
     """One row per month from the earliest written month through the month after ``now``."""
     counts = month_counts(table)
     first = counts.agg(F.min(MONTH).alias("m"))
-    months = first.select(F.explode(F.sequence(F.to_date(F.concat(F.col("m"), F.lit("-01"))),
+    # No months when the first one written lies after the month that follows ``now``.
+    months = first.filter(F.col("m") <= F.lit(next_month(now).strftime("%Y-%m"))).select(F.explode(F.sequence(F.to_date(F.concat(F.col("m"), F.lit("-01"))),
                                                F.lit(next_month(now)), F.expr("INTERVAL 1 MONTH"))).alias("range_start"))
     return (months.withColumn(MONTH, month_text(F.col("range_start")))
             .join(counts, MONTH, "left")

@@ -39,6 +39,9 @@ def _name_key(c: F.Column) -> F.Column:
     return F.lower(strip(c))
 
 
+REJECTED_LINES = "rejected_lines"
+
+
 def _first_per(df: DataFrame, keys) -> DataFrame:
     first = Window.partitionBy(*keys).orderBy(F.col("_row").asc_nulls_last(), "row_id")
     return df.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") == 1).drop("_n")
@@ -46,8 +49,11 @@ def _first_per(df: DataFrame, keys) -> DataFrame:
 
 def typed_staging(staged: DataFrame) -> DataFrame:
     """Text cells trimmed and cast; repeated whole rows counted once."""
-    cells = staged.select(*[_text(c).alias(c) for c in STAGED_COLUMNS]).dropDuplicates(
-        [c for c in STAGED_COLUMNS if c != "row_id"])
+    content = [c for c in STAGED_COLUMNS if c != "row_id"]
+    # The smallest row id of each repeated row, by number where it is one, so that every run keeps the same row.
+    first = F.min(F.struct(F.col("row_id").try_cast("bigint").alias("n"), "row_id")).alias("first")
+    cells = staged.select(*[_text(c).alias(c) for c in STAGED_COLUMNS]).groupBy(*content).agg(first) \
+        .select(F.col("first.row_id").alias("row_id"), *content)
     return cells.select(
         "row_id", F.col("row_id").try_cast("bigint").alias("_row"), "order_id", _date("order_date").alias("order_date"),
         _date("ship_date").alias("ship_date"), "ship_mode", "customer_id", "customer_name", "segment", "postal_code",
@@ -58,22 +64,27 @@ def typed_staging(staged: DataFrame) -> DataFrame:
         F.col("shipping_cost").try_cast(MONEY).alias("shipping_cost"), "order_priority")
 
 
+def _new_id(prefix: str, *names: str) -> F.Column:
+    """Id of a name that the source tables lack, from a hash of the whole normalised name; null without a name."""
+    known = F.col(names[-1]).isNotNull()
+    return F.when(known, F.concat(F.lit(prefix), F.upper(F.substring(F.sha2(F.concat_ws("\u0001", *names), 256), 1, 16))))
+
+
 def normalize_staging(staged: DataFrame, segments: DataFrame, categories: DataFrame,
                       subcategories: DataFrame) -> dict[str, DataFrame]:
-    """The seven source tables derived from the export (lines also carry a reject reason)."""
+    """The seven source tables derived from the export and, apart from them, the lines that fail with their reason."""
     rows = typed_staging(staged)
     seg_lookup = F.broadcast(segments.select(_name_key(F.col("segment_name")).alias("_seg"), "segment_id"))
     cat_lookup = F.broadcast(categories.select(_name_key(F.col("category_name")).alias("_cat"), "category_id"))
     sub_lookup = F.broadcast(subcategories.select(_name_key(F.col("subcategory_name")).alias("_sub"),
                                                   "category_id", "subcategory_id"))
     keyed = (rows.withColumn("_seg", _name_key(F.col("segment"))).join(seg_lookup, "_seg", "left")
-             .withColumn("segment_id", F.coalesce("segment_id", F.concat(F.lit("SEG-"), F.upper(F.substring("segment", 1, 2)))))
+             .withColumn("segment_id", F.coalesce("segment_id", _new_id("SEG-", "_seg")))
              .withColumn("_cat", _name_key(F.col("category"))).join(cat_lookup, "_cat", "left")
-             .withColumn("category_id", F.coalesce("category_id", F.upper(F.substring("category", 1, 3))))
+             .withColumn("category_id", F.coalesce("category_id", _new_id("CAT-", "_cat")))
              .withColumn("_sub", _name_key(F.col("sub_category")))
              .join(sub_lookup, ["_sub", "category_id"], "left")
-             .withColumn("subcategory_id", F.coalesce(
-                 "subcategory_id", F.concat_ws("-", F.col("category_id"), F.upper(F.substring("sub_category", 1, 2))))))
+             .withColumn("subcategory_id", F.coalesce("subcategory_id", _new_id("SUB-", "category_id", "_sub"))))
     segment_rows = _first_per(keyed.filter(F.col("segment").isNotNull()), ["segment_id"]).select(
         "segment_id", F.col("segment").alias("segment_name"))
     category_rows = _first_per(keyed.filter(F.col("category").isNotNull()), ["category_id"]).select(
@@ -92,6 +103,8 @@ def normalize_staging(staged: DataFrame, segments: DataFrame, categories: DataFr
               .when(F.col("quantity").isNull(), F.lit("bad quantity")))
     line_rows = lines.select("order_id", "product_id", "quantity", "sales", "discount", "profit", "ship_date",
                              "ship_mode", "shipping_cost", reason.alias("reject_reason"))
+    rejected = line_rows.filter(F.col("reject_reason").isNotNull())
+    line_rows = line_rows.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     return {"retail_segment": segment_rows, "retail_category": category_rows, "retail_subcategory": subcategory_rows,
             "retail_product": product_rows, "retail_customer": customer_rows, "retail_order": order_rows,
-            "retail_order_line": line_rows}
+            "retail_order_line": line_rows, REJECTED_LINES: rejected}

@@ -117,7 +117,7 @@ def full_star_build(spark: SparkSession, source_dir: str, root: str, now=None, u
     try:
         written = write_star(src, root, now)
     except Exception as exc:
-        append_run(spark, root, base_log, "FAILED", "full", now, loaded=0, error=str(exc)[:2000],
+        append_run(spark, root, base_log, "FAILED", "full", now, loaded=0, error=str(exc),
                    watermark=until)
         raise
     counts = record_counts(written, star.WAREHOUSE_TABLES)

@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_FILE = 5_000_000
+EXACT_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> str:
@@ -26,14 +27,14 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """CSV with a header row, one folder of part files."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """CSV with a header row, one folder of part files; padding, quotes and line breaks survive."""
+    df.write.mode(mode).options(header=True, **EXACT_CSV).csv(path)
     return path
 
 
 def read_csv_text(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """CSV with a header, every column read as text (no inference)."""
-    reader = spark.read.option("header", True).option("inferSchema", False)
+    reader = spark.read.options(header=True, inferSchema=False, multiLine=True, **EXACT_CSV)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

@@ -1,7 +1,5 @@
-import glob
 import os
 
-import duckdb
 import pytest
 
 from retailstar.session import build_session, ensure_checkpoint_dir
@@ -30,11 +28,3 @@ def odd_dir(data_root):
     if not os.path.isdir(path):
         pytest.skip("no odd-rows copy of the tables")
     return path
-
-
-def duck_for(folder: str):
-    con = duckdb.connect()
-    for p in glob.glob(os.path.join(folder, "*.parquet")):
-        name = os.path.basename(p)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{p}')")
-    return con

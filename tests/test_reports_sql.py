@@ -7,7 +7,7 @@ from retailstar.plans.warehouse import read_warehouse, write_star
 from retailstar.session import run_dir
 from retailstar.sources.tables import read_sources, current_sources
 
-from conftest import duck_for
+from duck import duck_for
 
 WAREHOUSE_REPORTS = {name: (fn, catalog.REFERENCE_SQL[name]) for name, fn in catalog.REPORTS.items()}
 WAREHOUSE_REPORTS.update({
