@@ -211,7 +211,8 @@ def _links(texts: DataFrame, wanted: DataFrame, tasks: DataFrame, n: int, percen
                 names=["tasks", "class", "grams"])
 
     groups = 1 + tasks.count() // GROUP_ROWS
-    needed = tasks.groupBy("class").agg(F.collect_set("task").alias("tasks")).join(wanted, "class")
+    # Stored, so that Spark knows its size and shuffles the texts only if it is too large to broadcast.
+    needed = stored(tasks.groupBy("class").agg(F.collect_set("task").alias("tasks")).join(wanted, "class"))
     run = _cluster_links(percent)
     return texts.join(needed, "doc_id").select("text", "class", "tasks").mapInArrow(sets, "tasks array<long>, class long, grams binary") \
         .select(F.explode("tasks").alias("task"), "class", "grams") \
