@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from retailstar import session as sess
 from retailstar.functions import masks
-from retailstar.plans import analytics, catalog, dashboards, ingest, quality, runlog
+from retailstar.plans import analytics, catalog, dashboards, ingest, quality, restated, runlog, stored_warehouse
 from retailstar.plans import masking as masking_plans
 from retailstar.plans import star as star_plans
 from retailstar.plans import warehouse
@@ -541,6 +541,32 @@ def staged_phase_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.record_counts(tables, star_plans.WAREHOUSE_TABLES)
 
 
+def stored_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four refreshes of one new stored warehouse: up to two years and one year before the newest source row,
+    up to that row, and once more; one row per run."""
+    versions = read_sources(spark, source_dir)
+    root = sess.run_dir(spark, "stored-warehouse")
+    last = stored_warehouse.latest_stamp(versions)
+    rows = []
+    for number, days in enumerate((730, 365, 0, 0), 1):
+        run = stored_warehouse.refresh_warehouse(spark, versions, root, last - dt.timedelta(days=days))
+        total = stored_warehouse.read_warehouse(spark, root)["fact_sales"].agg(F.sum("sales")).first()[0]
+        rows.append((number, run["since"], run["until"], run["changed_rows"], run["sales_lines"], run["return_rows"], total))
+    return spark.createDataFrame(rows, "run_no int, since timestamp_ntz, until timestamp_ntz, changed_rows bigint, "
+                                       "sales_lines bigint, return_rows bigint, total_sales decimal(22,2)")
+
+
+def restated_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ship month, sales as reported at the last successful warehouse run and as they are now."""
+    watermark = runlog.watermark_value(read_table(spark, source_dir, "retail_etl_run_log"))
+    return restated.restated_months(read_table(spark, source_dir, "retail_order_line"), watermark)
+
+
+def report_pack(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every catalog report over one warehouse, each saved as a table, with one summary row per report."""
+    return catalog.save_reports(shared_warehouse(spark, source_dir), sess.run_dir(spark, "reports"))
+
+
 # ---------------------------------------------------------------- monthly partitions
 
 _PARTITIONED: dict[tuple[str, str], dict[str, str]] = {}

@@ -19,13 +19,17 @@ same result over the source tables; tests compare the two.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailstar.functions.numeric import (
     cents, cents_sql, count_pct, count_pct_sql, exact_mean, exact_mean_sql, money_pct, money_pct_sql,
     money_quotient, money_quotient_sql, ratio, ratio_sql, rounded_mean, rounded_mean_sql, whole)
 from retailstar.plans.star import STAR_SQL
+from retailstar.sources.sinks import run_concurrently
 
 # The catalog's questions in catalog order, each with the report that answers
 # it.  The question texts are the catalog's own wording.
@@ -591,6 +595,28 @@ def data_inventory(dw) -> DataFrame:
 REPORTS = {name: globals()[name] for name, _ in QUESTIONS}
 
 
+def _summary(name: str, rows: DataFrame) -> DataFrame:
+    """Row count of a report, and least, greatest and mean value of its first numeric column."""
+    column = next((f.name for f in rows.schema if isinstance(f.dataType, T.NumericType)), None)
+    value = (F.col(column) if column else F.lit(None)).cast("double")
+    return rows.agg(F.count(F.lit(1)).alias("row_count"), F.min(value).alias("min_value"), F.max(value).alias("max_value"),
+                    F.avg(value).alias("mean_value")) \
+        .select(F.lit(name).alias("report"), "row_count", F.lit(column).cast("string").alias("value_column"),
+                "min_value", "max_value", "mean_value")
+
+
+def save_reports(warehouse: dict[str, DataFrame], root: str) -> DataFrame:
+    """Save every report over ``warehouse`` as ``root/<report>`` and summarise each in one row."""
+    def save(name):
+        path = f"{root}/{name}"
+        rows = REPORTS[name](warehouse)
+        rows.write.parquet(path)
+        return _summary(name, rows.sparkSession.read.schema(rows.schema).parquet(path))
+
+    saved = run_concurrently({name: (lambda name=name: save(name)) for name in REPORTS})
+    return reduce(DataFrame.unionByName, saved.values())
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _SC = "fact_sales s JOIN dim_customer c ON c.customer_key = s.customer_key"

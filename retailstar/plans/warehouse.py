@@ -85,7 +85,7 @@ def append_run(spark: SparkSession, root: str, base_log: DataFrame, status: str,
     The row is the last thing a run writes: its presence marks the run as done.
     """
     path = table_dir(root, "etl_log")
-    if _exists(spark, path):
+    if path_exists(spark, path):
         log = spark.read.parquet(path)
     else:
         log = runlog.with_watermark_column(base_log).select(*runlog.LOG_COLUMNS)
@@ -97,7 +97,7 @@ def append_run(spark: SparkSession, root: str, base_log: DataFrame, status: str,
     return spark.read.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -138,7 +138,7 @@ def shared_warehouse(spark: SparkSession, source_dir: str) -> dict[str, DataFram
     """
     key = (os.path.abspath(source_dir), sess.checkpoint_dir(spark) or "")
     root = _BUILT.get(key)
-    if root is None or not _exists(spark, table_dir(root, "fact_return")):
+    if root is None or not path_exists(spark, table_dir(root, "fact_return")):
         root = sess.run_dir(spark, "warehouse")
         versions = read_sources(spark, source_dir)
         write_star(current_sources(versions), root, dt.datetime.now().replace(microsecond=0))
@@ -149,11 +149,10 @@ def shared_warehouse(spark: SparkSession, source_dir: str) -> dict[str, DataFram
 # ---------------------------------------------------------------- incremental runs
 
 def write_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    spark = next(iter(tables.values())).sparkSession
     out = {}
     for name, df in tables.items():
         sinks.write_parquet(df, table_dir(root, name))
-        out[name] = spark.read.parquet(table_dir(root, name))
+        out[name] = df.sparkSession.read.parquet(table_dir(root, name))
     return out
 
 
