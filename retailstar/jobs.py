@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from retailstar import session as sess
 from retailstar.functions import masks
-from retailstar.plans import analytics, catalog, dashboards, ingest, quality, restated, runlog, stored_warehouse
+from retailstar.plans import analytics, catalog, dashboards, form_entries, ingest, quality, restated, runlog, stored_warehouse
 from retailstar.plans import masking as masking_plans
 from retailstar.plans import star as star_plans
 from retailstar.plans import warehouse
@@ -493,6 +493,17 @@ def bulk_return_upload_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored
 
 
+def form_entry_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load keyed-in order, line and return forms, creating the customers and products they name; answer every entry."""
+    root = sess.run_dir(spark, "form-entries")
+    src = read_sources(spark, source_dir)
+    checked = _write_and_read(form_entries.check_entries(read_table(spark, source_dir, "retail_form_entry"), src), f"{root}/checked")
+    now = dt.datetime.now().replace(microsecond=0)
+    for name, rows in form_entries.new_source_rows(checked, src, ingest.batch_token(root), now).items():
+        sinks.write_parquet(rows, f"{root}/{name}")
+    return checked.select("entry_id", "reason", "created", "matched_id", "profit")
+
+
 # ---------------------------------------------------------------- change capture and refresh
 
 def extract_changes(spark: SparkSession, source_dir: str, since: dt.datetime | None = None,
