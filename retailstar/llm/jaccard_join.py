@@ -180,45 +180,39 @@ def _spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np
         label = after
 
 
-def _cluster_links(percent: int):
+def _cluster_links(n: int, percent: int):
+    """Links among the sets of each task, from the texts of their classes."""
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("task", "ascending"), ("class", "ascending")])
-        task, ids = table.column("task").to_numpy(), table.column("class").to_numpy()
-        grams = table.column("grams").to_pylist()
-        cuts = np.append(np.flatnonzero(np.append(True, task[1:] != task[:-1])), len(task))
-        found = []
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            own, first = np.unique(ids[a:b], return_index=True)
-            label = _spanning_links(own, [np.frombuffer(grams[a + k], np.uint64) for k in first], percent)
+        tasks: dict[int, dict[int, np.ndarray]] = {}
+        for batch, data, offsets in text_blocks(table.to_batches()):
+            for task, own, grams in zip(batch.column("task").to_pylist(), batch.column("class").to_pylist(), _sets(data, offsets, n), strict=True):
+                if _set_id(grams) == own:  # rows may share an id
+                    tasks.setdefault(task, {})[own] = grams
+        found = [np.zeros((2, 0), np.int64)]
+        for sets in tasks.values():
+            own = np.array(sorted(sets), np.int64)
+            label = _spanning_links(own, [sets[k] for k in own.tolist()], percent)
             found.append(np.stack([own, label])[:, own != label])
         links = np.concatenate(found, axis=1)
         return pa.table({"a": links[0], "b": links[1]})
     return run
 
 
-def _links(texts: DataFrame, wanted: DataFrame, tasks: DataFrame, n: int, percent: int) -> DataFrame:
+def _links(texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Links found by comparing all sets of each task; several small tasks share one group.
 
-    ``wanted`` names one document for each class, ``tasks`` the tasks that need the class.
+    ``texts`` has one text for each class, with the tasks that need it.  Texts travel, as their sets are larger.
     """
-    def sets(batches):
-        for batch, data, offsets in text_blocks(batches):
-            found = _sets(data, offsets, n)
-            ids = np.array([_set_id(s) for s in found], np.int64)
-            same = np.flatnonzero(ids == batch.column("class").to_numpy())  # rows may share an id
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("tasks").take(pa.array(same)), pa.array(ids[same]), pa.array([found[k].tobytes() for k in same], pa.binary())],
-                names=["tasks", "class", "grams"])
-
-    groups = 1 + tasks.count() // GROUP_ROWS
-    # Stored, so that Spark knows its size and shuffles the texts only if it is too large to broadcast.
-    needed = stored(tasks.groupBy("class").agg(F.collect_set("task").alias("tasks")).join(wanted, "class"))
-    run = _cluster_links(percent)
-    return texts.join(needed, "doc_id").select("text", "class", "tasks").mapInArrow(sets, "tasks array<long>, class long, grams binary") \
-        .select(F.explode("tasks").alias("task"), "class", "grams") \
+    groups = 1 + (texts.agg(F.sum(F.size("tasks"))).first()[0] or 0) // GROUP_ROWS
+    run = _cluster_links(n, percent)
+    return texts.select(F.explode("tasks").alias("task"), "class", "text") \
         .groupBy(F.pmod("task", F.lit(groups)).alias("group")).applyInArrow(lambda t: run(t), "a long, b long")
 
 
+def _by_class(tasks: DataFrame) -> DataFrame:
+    return tasks.groupBy("class").agg(F.collect_set("task").alias("tasks"))
+
+
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it is linked with.
 
@@ -236,7 +230,10 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     task = F.xxhash64("component", "block").alias("task")
     leaders = placed.filter("class = component AND blocks > 1") \
         .select("class", "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    found = stored(_links(texts, wanted, placed.select("class", task).unionByName(leaders.select("class", task)), n, percent))
+    # What is compared grows with the corpus, so it is never broadcast.  The texts found are stored for the second comparison.
+    needed = _by_class(placed.select("class", task).unionByName(leaders.select("class", task))).join(wanted, "class")
+    held = stored(texts.join(needed.hint("merge"), "doc_id").select("class", "text", "tasks"))
+    found = stored(_links(held, n, percent))
     large = placed.filter("blocks > 1")
     if not large.isEmpty():
         # Rows not linked with the leader, in chunks, against every block of their cluster.
@@ -248,7 +245,8 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         each = F.xxhash64("component", "block", "chunk").alias("task")
         blocks = large.join(chunks, "component").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         spread = apart.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        found = found.unionByName(_links(texts, wanted, blocks.select("class", each).unionByName(spread.select("class", each)), n, percent))
+        again = _by_class(blocks.select("class", each).unionByName(spread.select("class", each)))
+        found = found.unionByName(_links(stored(held.drop("tasks").join(again, "class")), n, percent))
 
     groups = connected_components(found, "a", "b").withColumnRenamed("node", "class")
     named = rows.filter("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("first")) \
