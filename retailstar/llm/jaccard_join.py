@@ -245,7 +245,8 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         each = F.xxhash64("component", "block", "chunk").alias("task")
         blocks = large.join(chunks, "component").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         spread = apart.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        again = _by_class(blocks.select("class", each).unionByName(spread.select("class", each)))
+        # Stored, so that Spark knows its size before it would shuffle the texts for this join.
+        again = stored(_by_class(blocks.select("class", each).unionByName(spread.select("class", each))))
         found = found.unionByName(_links(stored(held.drop("tasks").join(again, "class")), n, percent))
 
     groups = connected_components(found, "a", "b").withColumnRenamed("node", "class")
