@@ -1,9 +1,8 @@
 """Monthly partitions of the wide order-line table and of returns.
 
 Rows are written with ``partitionBy`` on a 'yyyy-MM' month column.  Before
-writing, rows are range-partitioned on (month, order id): each task then
-writes files for few months, and a busy month is split over several tasks
-instead of landing on one.  Readers filter on the month column, which Spark
+writing, rows are rebalanced by month: adaptive execution sizes the write
+tasks from the data, joining small months and splitting busy ones.  Readers filter on the month column, which Spark
 turns into partition pruning: only folders of the wanted months are listed
 and read.
 """
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from retailstar.sources import sinks
 
 MONTH = "month"
-ROWS_PER_WRITE_TASK = 2_000_000
 
 
 def month_text(d: F.Column) -> F.Column:
@@ -43,11 +41,10 @@ def dated_returns(src) -> DataFrame:
             .withColumn(MONTH, month_text(F.col("return_date"))))
 
 
-def write_monthly(df: DataFrame, path: str, tasks: int | None = None) -> DataFrame:
+def write_monthly(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` partitioned by month; return the per-month row counts of what was written."""
     spark = df.sparkSession
-    tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clustered = df.repartitionByRange(tasks, MONTH, "order_id").sortWithinPartitions(MONTH, "order_id")
+    clustered = df.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "order_id")
     sinks.write_parquet(clustered, path, partition_by=[MONTH])
     return month_counts(spark.read.parquet(path))
 

@@ -208,14 +208,6 @@ def fact_return(returns, orders, dims, sales, now) -> DataFrame:
         *FACT_RETURN_COLUMNS[:-2], _stamp(now).alias("created_at"), _stamp(now).alias("updated_at"))
 
 
-def build_star(src: dict[str, DataFrame], now, today=None) -> dict[str, DataFrame]:
-    """All six tables, lazily; facts read the dimension plans directly."""
-    dims = build_dimensions(src, now, today)
-    sales = fact_sales(src["retail_order_line"], src["retail_order"], src["retail_return"], dims, now)
-    returns = fact_return(src["retail_return"], src["retail_order"], dims, sales, now)
-    return {**dims, "fact_sales": sales, "fact_return": returns}
-
-
 # The star build as DuckDB SQL over the source tables registered as views under
 # their own names: a WITH prefix that report checks extend with a final SELECT.
 STAR_SQL = """
