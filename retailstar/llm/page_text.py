@@ -1,11 +1,11 @@
 """Main text of web pages by the distribution of text over lines.
 
 The markup is stripped so that each block element gives one line.  Containers that say
-what they are (menus, footers, forms, adverts, comments and so on) give no lines.  The
-text lengths are then summed over a sliding window of lines: the main text begins where
-the sum surges and ends where it dives for good, and every line between the two is kept,
-however short.  Text of links does not count towards the sums, and lines inside an
-``article`` or ``main`` element always count as dense.
+what they are (menus, footers, forms, adverts, comments and so on) give no lines.  The text lengths are then
+summed over a sliding window of lines: the main text begins where the sum surges and ends where
+it dives for good, and every line between the two is kept, however short.  Text of links
+outside an ``article`` or ``main`` element does not count towards the sums; text inside one counts more.
+Short lines next to the main text belong to it if they share its container, as do headings before it.
 
 Defined results for odd input: null, empty or text-free pages give an empty text; tags
 that are never closed end with their parent; repeated rows each get their own row.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 3
 DENSE = 80
+ARTICLE_WEIGHT = 3
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|$)"
@@ -31,6 +33,7 @@ _BLOCKS = set("address article aside blockquote body caption center dd details d
               "tbody td tfoot th thead tr ul".split())
 _NESTED = _BLOCKS - set("dd dt h1 h2 h3 h4 h5 h6 hr li p tbody td tfoot th thead tr".split()) | {"a", "button", "select"}
 _SKIPPED = {"nav", "footer", "aside", "form", "menu", "dialog", "head", "button", "select"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _ASIDE = re.compile(
     r"(?<![a-z])(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|copyright|disqus|footer|header"
@@ -38,69 +41,117 @@ _ASIDE = re.compile(
     r"|social|sponsor[a-z]*|subscribe|widget)(?![a-z])", re.I)
 
 
-def _skips(tag: str, attributes: str, inside: bool) -> bool:
-    if tag in _SKIPPED or (tag == "header" and not inside):
-        return True
+class Line(NamedTuple):
+    """A line of a page: its text, the length of that outside links, and where it stands."""
+
+    text: str
+    size: int
+    inside: bool  # an article or main element
+    heading: bool
+    container: int
+
+
+def _is_aside(tag: str, attributes: str, inside: bool) -> bool:
+    """Whether the names of a container say that it does not hold the main text."""
     return tag not in ("html", "body", "main", "a") and any(_ASIDE.search(m) for m in _NAMED.findall(attributes))
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """The page's lines: text, its length outside links, and whether it stands in an article."""
-    lines: list[tuple[str, int, bool]] = []
-    open_tags: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, skipped, in an article
-    parts: list[str] = []
-    linked = 0
+def _weight(line: Line) -> int:
+    return (ARTICLE_WEIGHT - 1) * line.size + len(line.text) if line.inside else line.size
 
-    def flush() -> None:
-        nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            lines.append((text, max(len(text) - linked, 0), open_tags[-1][2]))
-        parts.clear()
-        linked = 0
 
-    at = 0
-    for m in _TOKEN.finditer(page):
-        if m.start() > at and not open_tags[-1][1]:
-            parts.append(page[at:m.start()])
-            linked += (m.start() - at) * any(t[0] == "a" for t in open_tags[-3:])
-        at = m.end()
-        tag = (m[3] or "").lower()
-        if tag in _BLOCKS:
-            flush()
-        elif tag == "br":
-            parts.append(" ")
-        if tag in _NESTED and not m[2]:
-            _, skipped, inside = open_tags[-1]
-            skipped = skipped or _skips(tag, m[4], inside)
-            if not m[4].endswith("/"):
-                open_tags.append((tag, skipped, not skipped and (inside or tag in ("article", "main"))))
-        elif tag in _NESTED:
-            place = next((k for k in range(len(open_tags) - 1, 0, -1) if open_tags[k][0] == tag), 0)
-            if place:
-                del open_tags[place:]
-    if at < len(page) and not open_tags[-1][1]:
-        parts.append(page[at:])
-    flush()
-    return lines
+class Page:
+    """The lines of a page and the containers they stand in; container 0 is the page itself."""
+
+    def __init__(self, page: str):
+        self.lines: list[Line] = []
+        self.parents = [0]
+        self.asides = [0]  # the nearest container, from each one upwards, that is named as an aside
+        self._read(page)
+
+    def _read(self, page: str) -> None:
+        open_tags: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]  # tag, skipped, in an article, container
+        parts: list[str] = []
+        linked = 0
+        heading = False
+
+        def flush() -> None:
+            nonlocal linked
+            text = " ".join(html.unescape("".join(parts)).split())
+            if text:
+                self.lines.append(Line(text, max(len(text) - linked, 0), open_tags[-1][2], heading, open_tags[-1][3]))
+            parts.clear()
+            linked = 0
+
+        at = 0
+        for m in _TOKEN.finditer(page):
+            if m.start() > at and not open_tags[-1][1]:
+                parts.append(page[at:m.start()])
+                linked += (m.start() - at) * any(t[0] == "a" for t in open_tags[-3:])
+            at = m.end()
+            tag = (m[3] or "").lower()
+            if tag in _BLOCKS:
+                flush()
+                heading = tag in _HEADINGS and not m[2]
+            elif tag == "br":
+                parts.append(" ")
+            if tag in _NESTED and not m[2]:
+                _, skipped, inside, container = open_tags[-1]
+                skipped = skipped or tag in _SKIPPED or (tag == "header" and not inside)
+                if not m[4].endswith("/"):
+                    if tag in _BLOCKS and tag not in ("html", "body") and not skipped:
+                        self.parents.append(container)
+                        self.asides.append(len(self.asides) if _is_aside(tag, m[4], inside) else self.asides[container])
+                        container = len(self.parents) - 1
+                    open_tags.append((tag, skipped, not skipped and (inside or tag in ("article", "main")), container))
+            elif tag in _NESTED:
+                place = next((k for k in range(len(open_tags) - 1, 0, -1) if open_tags[k][0] == tag), 0)
+                if place:
+                    del open_tags[place:]
+        if at < len(page) and not open_tags[-1][1]:
+            parts.append(page[at:])
+        flush()
+
+    def own_lines(self) -> list[Line]:
+        """The lines outside asides."""
+        return [line for line in self.lines if not self.asides[line.container]]
+
+    def together(self, line: Line, border: Line) -> bool:
+        """Whether ``line`` stands in the container of ``border`` or in the one around it, short of the whole page."""
+        shared = self.parents[border.container] or border.container
+        at = line.container
+        while at > shared:  # parents have smaller numbers
+            at = self.parents[at]
+        return at == shared and (shared > 0 or line.container == 0)
+
+
+def _dense(sizes: list[int], level: float) -> list[int]:
+    """The lines that fill a dense window by themselves or with their neighbours."""
+    sums = [sum(sizes[i:i + WINDOW]) for i in range(len(sizes))]
+    dense = [i for i, n in enumerate(sizes) if n and max(sums[max(i - WINDOW + 1, 0):i + 1]) >= level]
+    return [i for i in dense if sizes[i] >= level / WINDOW] or dense
 
 
 def main_text(page: str | None) -> str:
     """The kept lines, joined by line breaks."""
-    lines = page_lines(page or "")
-    if any(inside for _, _, inside in lines):
-        sizes = [max(n, DENSE) if inside else 0 for _, n, inside in lines]
+    whole = Page(page or "")
+    lines = whole.own_lines()
+    inside = [_weight(line) if line.inside else 0 for line in lines]
+    outside = [0 if line.inside else line.size for line in lines]
+    peak = max((sum(sizes[i:i + WINDOW]) for sizes in (inside, outside) for i in range(len(sizes))), default=0)
+    level = min(DENSE * (ARTICLE_WEIGHT if any(inside) else 1), peak / 2)
+    if sum(inside) >= sum(outside):  # the articles hold the main text, with their short lines and links
+        dense = [i for i, line in enumerate(lines) if line.inside] + _dense(outside, DENSE * ARTICLE_WEIGHT)
     else:
-        sizes = [n for _, n, _ in lines]
-    sums = [sum(sizes[i:i + WINDOW]) for i in range(len(sizes))]
-    level = min(DENSE, max(sums, default=0) / 2)
-    dense = [i for i, n in enumerate(sizes) if n and max(sums[max(i - WINDOW + 1, 0):i + 1]) >= level]
+        dense = _dense(inside, level) + _dense(outside, level)
     if not dense:
         return ""
-    # Surge: the first line that fills a dense window by itself or starts one; dive: the last that still does.
-    strong = [i for i in dense if sizes[i] >= level / WINDOW] or dense
-    kept = range(strong[0], strong[-1] + 1)
-    return "\n".join(lines[i][0] for i in kept if sizes[i] or not lines[i][2])
+    first, last = min(dense), max(dense)
+    while first and (lines[first - 1].size and (lines[first - 1].heading or whole.together(lines[first - 1], lines[first]))):
+        first -= 1
+    while last + 1 < len(lines) and lines[last + 1].size and whole.together(lines[last + 1], lines[last]):
+        last += 1
+    return "\n".join(line.text for line in lines[first:last + 1])
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

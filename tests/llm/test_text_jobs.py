@@ -166,6 +166,17 @@ def test_main_text():
     assert page_text.main_text(plain).split("\n")[1] == "Ok." and "Home" not in page_text.main_text(plain)
 
 
+def test_main_text_beside_an_article_and_short_borders():
+    body = "Long text here. " * 30
+    teaser = "<article class='card'><h3><a href='/'>More</a></h3><p>Win a bike.</p></article>"
+    page = teaser + "<div><a href='/'>Home</a></div><div><h1>Title</h1><p>By me</p><p>" + body + "</p><p>" + body + "</p><p>The end.</p></div><div>(c) me</div>"
+    assert page_text.main_text(page) == "\n".join(["Title", "By me", body.strip(), body.strip(), "The end."])
+    assert page_text.main_text("<h1>Title</h1><div><p>" + body + "</p></div>") == "Title\n" + body.strip()
+    short = "<article><h1>Title</h1><p>Brief.</p></article><div>Some words about us.</div>"
+    assert page_text.main_text(short) == "Title\nBrief."
+    assert page_text.main_text("<article><a href='/'>All of it is a link</a></article><div>Ad</div>") == "All of it is a link"
+
+
 def test_url_rules_and_distrust(spark):
     rules = {"bad.example/": "block", "good.example/en/": "allow"}
     link = "<a href='http://{}/x'>x</a>".format
