@@ -1,7 +1,8 @@
 """Main text of web pages by the distribution of text over lines.
 
 The markup is stripped so that each block element gives one line.  Containers that say
-what they are (menus, footers, forms, adverts, comments and so on) give no lines.  The text lengths are then
+what they are (menus, footers, forms, adverts, comments and so on) give no lines, unless
+one that is only named so holds most of the page's text.  The text lengths are then
 summed over a sliding window of lines: the main text begins where the sum surges and ends where
 it dives for good, and every line between the two is kept, however short.  Text of links
 outside an ``article`` or ``main`` element does not count towards the sums; text inside one counts more.
@@ -15,6 +16,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
@@ -34,11 +37,15 @@ _BLOCKS = set("address article aside blockquote body caption center dd details d
 _NESTED = _BLOCKS - set("dd dt h1 h2 h3 h4 h5 h6 hr li p tbody td tfoot th thead tr".split()) | {"a", "button", "select"}
 _SKIPPED = {"nav", "footer", "aside", "form", "menu", "dialog", "head", "button", "select"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_KINDS = (r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|copyright|disqus|footer|login|masthead|menu"
+          r"|nav(?:bar|igation)?|newsletter|notices?|popup|promo[a-z]*|related|replies|share|sharing|sidebar|social|sponsor[a-z]*"
+          r"|subscribe|widget)")
+# Names that say what the container is, such as "site-footer" or "comment-list", not what it has, such as "with-sidebar".
 _ASIDE = re.compile(
-    r"(?<![a-z])(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|copyright|disqus|footer|header"
-    r"|login|masthead|menu|nav(?:bar|igation)?|newsletter|notices?|popup|promo[a-z]*|related|replies|share|sharing|sidebar"
-    r"|social|sponsor[a-z]*|subscribe|widget)(?![a-z])", re.I)
+    rf"(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary)[-_])?{_KINDS}"
+    rf"(?:[-_](?:{_KINDS}|area|bar|block|box|container|inner|items?|links?|list|posts?|section|slot|text|wrap|wrapper|[0-9]+))*", re.I)
+_PAGE_HEADER = re.compile(r"(?:(?:site|global|top)[-_])?header", re.I)
 
 
 class Line(NamedTuple):
@@ -53,7 +60,10 @@ class Line(NamedTuple):
 
 def _is_aside(tag: str, attributes: str, inside: bool) -> bool:
     """Whether the names of a container say that it does not hold the main text."""
-    return tag not in ("html", "body", "main", "a") and any(_ASIDE.search(m) for m in _NAMED.findall(attributes))
+    if tag in ("html", "body", "main", "article", "a"):
+        return False
+    names = [name for value in _NAMED.findall(attributes) for name in value.strip("\"'").split()]
+    return any(_ASIDE.fullmatch(n) or (not inside and _PAGE_HEADER.fullmatch(n)) for n in names)
 
 
 def _weight(line: Line) -> int:
@@ -112,9 +122,22 @@ class Page:
             parts.append(page[at:])
         flush()
 
+    def _asides_around(self, line: Line) -> Iterator[int]:
+        aside = self.asides[line.container]
+        while aside:
+            yield aside
+            aside = self.asides[self.parents[aside]]
+
     def own_lines(self) -> list[Line]:
-        """The lines outside asides."""
-        return [line for line in self.lines if not self.asides[line.container]]
+        """The lines outside asides.  An aside with a dense text, longer than the rest of the page, is none."""
+        text, weight = Counter(), Counter()
+        for line in self.lines:
+            for aside in self._asides_around(line):
+                text[aside] += line.size
+                weight[aside] += _weight(line)
+        total = sum(map(_weight, self.lines))
+        dropped = {aside for aside in weight if text[aside] <= max(total - weight[aside], DENSE)}
+        return [line for line in self.lines if dropped.isdisjoint(self._asides_around(line))]
 
     def together(self, line: Line, border: Line) -> bool:
         """Whether ``line`` stands in the container of ``border`` or in the one around it, short of the whole page."""

@@ -177,6 +177,15 @@ def test_main_text_beside_an_article_and_short_borders():
     assert page_text.main_text("<article><a href='/'>All of it is a link</a></article><div>Ad</div>") == "All of it is a link"
 
 
+@pytest.mark.parametrize("opening", [
+    "<article class='post comments-open'>", "<div class='content with-sidebar'>", "<div class='no-sidebar'>", "<div id=x class=has-header>",
+    "<article class='widget'>", "<div class='widget'>", "<div data-role='banner'>"])
+def test_names_that_do_not_make_an_aside(opening):
+    body = "Long text here. " * 30
+    page = f"<body>{opening}<div class='entry-header'><h1>Title</h1></div><p>{body}</p><div class='comment-list'><p>{body[:200]}</p></div>"
+    assert page_text.main_text(page) == "Title\n" + body.strip()
+
+
 def test_url_rules_and_distrust(spark):
     rules = {"bad.example/": "block", "good.example/en/": "allow"}
     link = "<a href='http://{}/x'>x</a>".format
