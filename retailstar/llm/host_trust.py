@@ -3,8 +3,12 @@
 A url is first judged by the longest rule that fits its host and path.  Hosts without a
 fitting rule are judged by the link graph: trust flows along links from hosts with
 explicitly allowed pages (personalised PageRank), distrust flows against the links from
-hosts blocked as a whole, as a page that links to a blocked host is itself suspect.  A
-host is blocked if its distrust exceeds its trust by a factor.
+hosts blocked as a whole, as a page that links to a blocked host is itself suspect.
+
+Trust counts as a share of the rank that the host has if all hosts are trusted.  Distrust is
+the share of a host's links that lead to blocked hosts, at once or over others, and fades with each
+link.  So one stray link among many weighs little.  A host is blocked if most of its links are
+distrusted and its distrust exceeds its trust by a factor.
 
 Defined results for odd input: a null url, or one without ``://``, has an empty host and
 path, no rule, and is allowed; null html has no links; repeated rows each get their own
@@ -47,6 +51,13 @@ def rule_verdict(rule: Column, rules: dict[str, str]) -> Column:
     return F.when(rule.isin([r for r, v in rules.items() if v == "allow"]), "allow").when(rule.isNotNull(), "block")
 
 
+def _seed_flags(rule: Column, rules: dict[str, str]) -> list[Column]:
+    """Whether the rule blocks the host as a whole, and whether it allows a page, as 0 or 1."""
+    whole = rule.isin([r for r, v in rules.items() if v == "block" and r.endswith("/") and r.count("/") == 1])
+    allowed = rule_verdict(rule, rules) == "allow"
+    return [F.coalesce(flag.cast("int"), F.lit(0)).alias(name) for flag, name in ((whole, "blocked"), (allowed, "allowed"))]
+
+
 def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Links between different hosts: ``source``, ``target`` and their number ``n``."""
     links = pages.select(url_host(F.col(url_col)).alias("source"),
@@ -58,45 +69,46 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
 
 
 def propagate(links: DataFrame, seeds: DataFrame, rounds: int = 12, damping: float = 0.85) -> DataFrame:
-    """Trust and distrust per host: ``host``, ``trust``, ``distrust``.
+    """Trust and distrust per host, each from 0 to 1: ``host``, ``trust``, ``distrust``.
 
-    ``seeds`` has ``host`` and the 0-or-1 columns ``trusted`` and ``blocked``.  Both flows run in one
+    ``seeds`` has ``host`` and the 0-or-1 columns ``trusted`` and ``blocked``.  All flows run in one
     loop over edges marked with their direction; each round is stored, so no round is
     computed twice.
     """
-    flows = stored(
-        links.select(F.lit("trust").alias("flow"), F.col("source").alias("host"), F.col("target").alias("to"), "n")
-        .unionByName(links.select(F.lit("distrust").alias("flow"), F.col("target").alias("host"), F.col("source").alias("to"), "n")))
-    start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), F.col("trusted"), F.lit("distrust"), F.col("blocked")))
-                         .alias("flow", "seed")).filter("seed > 0")
-    totals = {r["flow"]: r["n"] for r in start.groupBy("flow").agg(F.sum("seed").alias("n")).collect()}
-    share = F.col("seed") / F.when(F.col("flow") == "trust", totals.get("trust", 1)).otherwise(totals.get("distrust", 1))
-    start = stored(start.select("flow", "host", share.cast("double").alias("seed")))
-    rank = start.withColumnRenamed("seed", "rank")
-    if not flows.isEmpty():
-        out = flows.groupBy("flow", "host").agg(F.sum("n").alias("total"))
-        edges = stored(flows.join(out, ["flow", "host"]).select("flow", "host", "to", (F.col("n") / F.col("total")).alias("part")))
-        for _ in range(rounds):
-            moved = rank.join(edges, ["flow", "host"]).select("flow", F.col("to").alias("host"), (damping * F.col("rank") * F.col("part")).alias("rank"))
-            rank = stored(moved.unionByName(start.select("flow", "host", ((1 - damping) * F.col("seed")).alias("rank")))
-                          .groupBy("flow", "host").agg(F.sum("rank").alias("rank")))
-    return rank.groupBy("host").agg(
-        F.coalesce(F.sum(F.when(F.col("flow") == "trust", F.col("rank"))), F.lit(0.0)).alias("trust"),
-        F.coalesce(F.sum(F.when(F.col("flow") == "distrust", F.col("rank"))), F.lit(0.0)).alias("distrust"))
+    seeds = stored(seeds.select("host", "trusted", "blocked"))
+    blocked = seeds.filter("blocked = 1").select("host", F.lit(1.0).alias("distrust"))
+    if links.isEmpty():
+        return seeds.select("host", F.col("trusted").cast("double").alias("trust"), F.col("blocked").cast("double").alias("distrust"))
+    out = links.groupBy("source").agg(F.sum("n").alias("total"))
+    parts = stored(links.join(out, "source").select("source", "target", (damping * F.col("n") / F.col("total")).alias("part")))
+    forward = parts.select(F.explode(F.array(F.lit("trust"), F.lit("rank"))).alias("flow"), F.col("source").alias("host"), F.col("target").alias("to"), "part")
+    # Blocked hosts keep their full distrust, whatever they link to.
+    against = parts.join(blocked.select(F.col("host").alias("source")), "source", "left_anti") \
+        .select(F.lit("distrust").alias("flow"), F.col("target").alias("host"), F.col("source").alias("to"), "part")
+    edges = stored(forward.unionByName(against))
+    every = parts.select(F.explode(F.array("source", "target")).alias("host")).unionByName(seeds.select("host")).distinct()
+    start = stored(
+        every.select(F.lit("rank").alias("flow"), "host", F.lit(1 - damping).alias("score"))
+        .unionByName(seeds.filter("trusted = 1").select(F.lit("trust").alias("flow"), "host", F.lit(1 - damping).alias("score")))
+        .unionByName(blocked.select(F.lit("distrust").alias("flow"), "host", F.col("distrust").alias("score"))))
+    scores = start
+    for _ in range(rounds):
+        moved = scores.join(edges, ["flow", "host"]).select("flow", F.col("to").alias("host"), (F.col("score") * F.col("part")).alias("score"))
+        scores = stored(moved.unionByName(start).groupBy("flow", "host").agg(F.sum("score").alias("score")))
+    of = lambda flow: F.coalesce(F.sum(F.when(F.col("flow") == flow, F.col("score"))), F.lit(0.0))
+    return scores.groupBy("host").agg((of("trust") / of("rank")).alias("trust"), of("distrust").alias("distrust"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url",
-               html_col: str = "html", factor: float = 2.0) -> DataFrame:
+               html_col: str = "html", factor: float = 2.0, least: float = 0.5) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``."""
     urls = pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path")) \
         .withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    whole = F.col("rule").isin([r for r, v in rules.items() if v == "block" and r.endswith("/") and r.count("/") == 1])
-    seeds = urls.filter("host != ''").groupBy("host").agg(
-        F.max(F.coalesce(whole, F.lit(False)).cast("int")).alias("blocked"),
-        F.max(F.coalesce(rule_verdict(F.col("rule"), rules) == "allow", F.lit(False)).cast("int")).alias("allowed")) \
+    seeds = urls.filter("host != ''").select("host", *_seed_flags(F.col("rule"), rules)) \
+        .groupBy("host").agg(F.max("blocked").alias("blocked"), F.max("allowed").alias("allowed")) \
         .select("host", "blocked", F.when(F.col("blocked") == 0, F.col("allowed")).otherwise(0).alias("trusted"))
-    bad = propagate(host_links(pages, url_col, html_col), seeds) \
-        .filter((F.col("distrust") > 0) & (F.col("distrust") > factor * F.col("trust"))).select("host", F.lit(True).alias("distrusted"))
+    bad = propagate(stored(host_links(pages, url_col, html_col)), seeds) \
+        .filter((F.col("distrust") > least) & (F.col("distrust") > factor * F.col("trust"))).select("host", F.lit(True).alias("distrusted"))
     return urls.join(bad, "host", "left").select(
         "page_id", "host", "path", "rule",
         F.coalesce(rule_verdict(F.col("rule"), rules), F.when(F.col("distrusted"), "block"), F.lit("allow")).alias("verdict"))

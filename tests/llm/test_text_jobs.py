@@ -195,3 +195,12 @@ def test_url_rules_and_distrust(spark):
     assert {i: r["verdict"] for i, r in found.items()} == {1: "block", 2: "allow", 3: "block", 4: "allow", 5: "allow", 6: "allow"}
     assert (found[1]["host"], found[1]["path"], found[1]["rule"]) == ("a.bad.example", "/q", "bad.example/")
     assert (found[5]["host"], found[6]["path"], found[6]["rule"]) == ("", "", None)
+
+
+def test_one_stray_link_does_not_block_a_host(spark):
+    link = "<a href='http://{}/x'>x</a>".format
+    rows = [(0, "http://bad.example/", None), (1, "http://clean.example/", "".join(link(f"h{k}.example") for k in range(9)) + link("bad.example")),
+            (2, "http://far.example/", link("clean.example")), (3, "http://farm.example/", link("bad.example") * 9 + link("h1.example")),
+            (4, "http://ring.example/", link("farm.example"))]
+    found = host_trust.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), {"bad.example/": "block"}).collect()
+    assert {r["page_id"]: r["verdict"] for r in found} == {0: "block", 1: "allow", 2: "allow", 3: "block", 4: "block"}
