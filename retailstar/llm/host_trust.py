@@ -58,14 +58,17 @@ def _seed_flags(rule: Column, rules: dict[str, str]) -> list[Column]:
     return [F.coalesce(flag.cast("int"), F.lit(0)).alias(name) for flag, name in ((whole, "blocked"), (allowed, "allowed"))]
 
 
-def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Links between different hosts: ``source``, ``target`` and their number ``n``."""
+def host_links(pages: DataFrame, rules: dict[str, str], url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """Links between hosts: ``source``, ``target``, their number ``n``, and what the rules say of the linked urls.
+
+    Links within a host and from pages without one are there too.
+    """
     links = pages.select(url_host(F.col(url_col)).alias("source"),
                          F.explode(F.regexp_extract_all(F.col(html_col), F.lit(LINK), 1)).alias("link"))
-    target = url_host(F.when(F.col("link").startswith("//"), F.concat(F.lit("http:"), "link")).otherwise(F.col("link")))
-    return links.select("source", target.alias("target")) \
-        .filter((F.col("source") != "") & (F.col("target") != "") & (F.col("source") != F.col("target"))) \
-        .groupBy("source", "target").agg(F.count("*").alias("n"))
+    url = F.when(F.col("link").startswith("//"), F.concat(F.lit("http:"), "link")).otherwise(F.col("link"))
+    return links.select("source", url_host(url).alias("target"), url_path(url).alias("path")).filter("target != ''") \
+        .select("source", "target", *_seed_flags(fitting_rule(F.col("target"), F.col("path"), rules), rules)) \
+        .groupBy("source", "target").agg(F.count("*").alias("n"), F.max("blocked").alias("blocked"), F.max("allowed").alias("allowed"))
 
 
 def propagate(links: DataFrame, seeds: DataFrame, rounds: int = 12, damping: float = 0.85) -> DataFrame:
@@ -104,10 +107,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     """One row per page: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``."""
     urls = pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path")) \
         .withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
+    links = stored(host_links(pages, rules, url_col, html_col))
+    # Hosts that are only linked to count as well: most link targets have no page in the table.
     seeds = urls.filter("host != ''").select("host", *_seed_flags(F.col("rule"), rules)) \
+        .unionByName(links.select(F.col("target").alias("host"), "blocked", "allowed")) \
         .groupBy("host").agg(F.max("blocked").alias("blocked"), F.max("allowed").alias("allowed")) \
         .select("host", "blocked", F.when(F.col("blocked") == 0, F.col("allowed")).otherwise(0).alias("trusted"))
-    bad = propagate(stored(host_links(pages, url_col, html_col)), seeds) \
+    bad = propagate(links.filter("source != '' AND source != target"), seeds) \
         .filter((F.col("distrust") > least) & (F.col("distrust") > factor * F.col("trust"))).select("host", F.lit(True).alias("distrusted"))
     return urls.join(bad, "host", "left").select(
         "page_id", "host", "path", "rule",

@@ -204,3 +204,11 @@ def test_one_stray_link_does_not_block_a_host(spark):
             (4, "http://ring.example/", link("farm.example"))]
     found = host_trust.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), {"bad.example/": "block"}).collect()
     assert {r["page_id"]: r["verdict"] for r in found} == {0: "block", 1: "allow", 2: "allow", 3: "block", 4: "block"}
+
+
+def test_links_to_hosts_without_pages_count(spark):
+    link = "<a href='http://{}'>x</a>".format
+    rows = [(1, "http://farm.example/", link("unseen.bad.example/x")), (2, "http://hub.example/", link("good.example/en/1")), (3, "http://other.example/", link("good.example/de/1"))]
+    rules = {"bad.example/": "block", "good.example/en/": "allow"}
+    found = host_trust.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()
+    assert {r["page_id"]: r["verdict"] for r in found} == {1: "block", 2: "allow", 3: "allow"}
