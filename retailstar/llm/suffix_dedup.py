@@ -14,7 +14,8 @@ bytes.  Neighbours in that order with a common prefix of a whole window are equa
 
 Defined results for odd input: null counts as empty; a null document id comes before all
 others; rows with one id are ordered by a hash of their text, and rows equal in both are one
-document, so all of them get the same result; empty tables give no rows.
+document, so all of them get the same result, unless a column with a unique number for every
+row tells them apart; empty tables give no rows.
 """
 
 from __future__ import annotations
@@ -339,15 +340,18 @@ def _repeats(table: pa.Table) -> pa.Table:
     return pa.Table.from_batches(out)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = (),
+                   row_col: str | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes that are left.
 
     The columns named in ``carry`` come along unchanged as the fields of one more column, ``carried``.
+    ``row_col`` names a column of unique whole numbers that orders rows with one id and keeps them apart.
     """
     lowest = -(1 << 63)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                       (F.col(row_col).cast("long") if row_col else F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))).alias("text_key"),
                        F.struct(F.lit(1).alias("_"), *[F.col(c) for c in carry]).alias("carried")) \
-        .withColumn("doc_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(lowest))).withColumn("text_key", F.xxhash64("text"))
+        .withColumn("doc_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(lowest)))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
     counted = rows.select("doc_key", "text_key", "text") \
@@ -357,7 +361,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # All columns come along, so that this join and the last one share one shuffle of the texts.
     dealt = rows.join(counted, ["doc_key", "text_key"]).mapInArrow(_stretches(buckets), f"bucket int, packed binary, {_SPANS}")
     # One shuffle carries both: spans already decided pass through, packed stretches are compared.
-    spread = dealt.withColumn("bucket", F.coalesce("bucket", -1 - F.pmod(F.xxhash64("doc_key"), F.lit(buckets)).cast("int")))
+    spread = dealt.withColumn("bucket", F.coalesce("bucket", -1 - F.pmod(F.xxhash64("doc_key", "text_key"), F.lit(buckets)).cast("int")))
 
     def resolve(key, table):
         return _repeats(table) if key[0].as_py() >= 0 else table.select(["doc_key", "text_key", "start", "windows"])
