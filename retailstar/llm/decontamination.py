@@ -5,6 +5,9 @@ segment of length ``m`` shares at least ``m + 1 - q * (k + 1)`` q-grams with it,
 So shared q-grams are counted in overlapping diagonal bands, bands with fewer are dropped,
 and the rest are verified by a banded alignment.  Nothing within the edit budget is missed.
 
+Long segments find passages with edits close together.  Short ones, ``PART`` bytes from every ``PART_STEP`` bytes on,
+find excerpts: each excerpt of ``PART + PART_STEP - 1`` bytes or more holds a whole one.
+
 Upper and lower case, punctuation and white space do not count.  Lengths and edits are in
 bytes of the UTF-8 text.
 
@@ -28,9 +31,11 @@ from retailstar.llm.text_arrays import text_blocks
 
 Q = 10
 SEGMENT = 120
+PART = 80
+PART_STEP = 16
 EDIT_SHARE = 0.08
 BAND = 16
-ITEM_BLOCK = 4 << 20
+ITEM_BLOCK = 2 << 20
 _FILTER_BITS = 22
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,10 +74,13 @@ class SegmentIndex:
         for item, text in items:
             data = np.frombuffer(text.encode(), np.uint8)
             plain = plain_bytes(data, np.array([0, len(data)]))[0].tobytes().strip()
-            for start in range(0, max(len(plain) - SEGMENT // 2, 1), SEGMENT // 2):
-                if len(plain[start:start + SEGMENT]) >= Q:
+            cuts = [(start, SEGMENT) for start in range(0, max(len(plain) - SEGMENT // 2, 1), SEGMENT // 2)]
+            if len(plain) > PART:
+                cuts += [(start, PART) for start in [*range(0, len(plain) - PART, PART_STEP), len(plain) - PART]]
+            for start, size in cuts:
+                if len(plain[start:start + size]) >= Q:
                     self.item.append(item)
-                    self.text.append(plain[start:start + SEGMENT])
+                    self.text.append(plain[start:start + size])
         sizes = np.array([len(t) for t in self.text], np.int64)
         # The largest budget up to the wanted share that still leaves one q-gram to count.
         self.edits = np.minimum((sizes * EDIT_SHARE).astype(np.int64), sizes // Q - 1)
@@ -82,8 +90,8 @@ class SegmentIndex:
         keys = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
-        self.segment = np.repeat(np.arange(len(parts)), [len(p) for p in parts])[order]
-        self.place = np.concatenate([np.arange(len(p)) for p in parts])[order] if parts else np.zeros(0, np.int64)
+        self.segment = np.repeat(np.arange(len(parts), dtype=np.int32), [len(p) for p in parts])[order]
+        self.place = np.concatenate([np.arange(len(p), dtype=np.uint8) for p in parts])[order] if parts else np.zeros(0, np.uint8)
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
 
@@ -97,7 +105,8 @@ class SegmentIndex:
         hit = np.repeat(low - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum()) if len(n) else np.zeros(0, np.int64)
         diagonal = np.repeat(at, n) - self.place[hit] + SEGMENT  # never negative
         band = diagonal // BAND
-        both = np.concatenate([self.segment[hit] << 40 | band, self.segment[hit] << 40 | np.maximum(band - 1, 0)])
+        segment = self.segment[hit].astype(np.int64) << 40
+        both = np.concatenate([segment | band, segment | np.maximum(band - 1, 0)])
         found, count = np.unique(both, return_counts=True)
         found = found[count >= self.least[found >> 40]]
         return found >> 40, (found & ((1 << 40) - 1)) * BAND - SEGMENT

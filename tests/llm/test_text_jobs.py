@@ -123,6 +123,16 @@ def test_benchmark_passages_are_found_with_edits(spark):
     assert items[0][1][10:-10] in docs[0][1][place["first_byte"]:place["end_byte"]]
 
 
+def test_excerpts_of_benchmark_items_are_found(spark):
+    rng = np.random.default_rng(8)
+    make = lambda n: " ".join("".join(rng.choice(list("abcdefghijklmnop"), 5)) for _ in range(n))
+    items = [(k, make(60)) for k in range(60)]
+    docs = [(k, make(40) + " " + text[(at := int(rng.integers(0, 250))):at + 100] + " " + make(40)) for k, text in items]
+    docs += [(100 + k, make(40) + " " + text[30:70] + " " + make(40)) for k, text in items]  # too short to count
+    found = decontamination.find_passages(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(k, k) for k in range(60)}
+
+
 def test_token_counts_and_batches(spark, texts):
     rows = [*texts, (500, "it's  “odd”\n\n text \x01 ×÷ Ωmega "), (501, " lead"), (502, "don't stop "), (503, "Été à 3,50 €")]
     counter = token_lengths.TokenCounter(os.path.join(os.environ["TOKENIZER_DIR"], token_lengths.VOCABULARY))
