@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.llm import (
-    decontamination, host_trust, jaccard_join, language_id, length_packing, page_text, quality_classifier, quality_rules,
-    suffix_dedup, token_lengths, web_archive,
+    decontamination, host_trust, importance_sampling, jaccard_join, language_id, length_packing, page_text, personal_data,
+    quality_classifier, quality_rules, suffix_dedup, token_lengths, web_archive,
 )
 
 
@@ -80,3 +80,17 @@ def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles, directly or through others."""
     return jaccard_join.link_documents(_table(spark, source_dir, "documents"), n=4, percent=85)
+
+
+def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of e-mail addresses, network addresses, cards and phones in every document, and all places with personal data."""
+    found = personal_data.find_personal_data(_table(spark, source_dir, "documents"))
+    counts = [F.size(F.filter("base", lambda span, kind=kind: span.kind == kind)).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.BASE_KINDS]
+    return found.select("doc_id", *counts, "base_sha256", "spans")
+
+
+def documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its likeness to the benchmark texts; the drawn tenth has a rank."""
+    return importance_sampling.resample(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
