@@ -85,7 +85,7 @@ def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of e-mail addresses, network addresses, cards and phones in every document, and all places with personal data."""
     found = personal_data.find_personal_data(_table(spark, source_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda span, kind=kind: span.kind == kind)).cast("long").alias(f"n_{kind}")
+    counts = [F.size(F.array_remove(F.transform("base", lambda span: span.kind != kind), True)).cast("long").alias(f"n_{kind}")
               for kind in personal_data.BASE_KINDS]
     return found.select("doc_id", *counts, "base_sha256", "spans")
 

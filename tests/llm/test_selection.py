@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retailstar.llm import hard_negatives, importance_sampling, personal_data, radix_ranks
+from retailstar.llm import hard_negatives, importance_sampling, jobs, personal_data, radix_ranks
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -165,3 +165,13 @@ def test_resampling_equals_plain_version(spark):
     found = importance_sampling.resample(docs, spark.createDataFrame([(x,) for x in target], "text string")).collect()
     assert {r["doc_id"]: [r["n_features"], r["weight"], r["score"], r["rank"]] for r in found} == expected
     assert importance_sampling.resample(docs.limit(0), docs.limit(0)).count() == 0
+
+
+def test_counts_by_kind(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    texts = {r["doc_id"]: plain_spans(r["text"] or "") for r in spark.read.parquet(f"{source}/documents.parquet").collect()}
+    found = jobs.document_personal_data(spark, source).collect()
+    assert {r["doc_id"]: [r[f"n_{kind}"] for kind in PATTERNS] for r in found} == {
+        i: [sum(span[0] == kind for span in spans) for kind in PATTERNS] for i, spans in texts.items()}
+    assert {r["doc_id"]: r["base_sha256"] for r in found} == {
+        i: hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in spans).encode()).hexdigest() for i, spans in texts.items()}
