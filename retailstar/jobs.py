@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from retailstar import session as sess
 from retailstar.functions import masks
-from retailstar.plans import analytics, catalog, dashboards, form_entries, ingest, quality, restated, runlog, stored_warehouse
+from retailstar.plans import analytics, catalog, dashboards, form_entries, ingest, quality, restated, runlog, stored_warehouse, upload_loads
 from retailstar.plans import masking as masking_plans
 from retailstar.plans import star as star_plans
 from retailstar.plans import warehouse
@@ -465,32 +465,27 @@ def purge_orders_by_pattern(spark: SparkSession, source_dir: str, pattern: str =
 def bulk_order_upload_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the uploaded order rows: write headers, lines, rejects and a summary; answer every row."""
     root = sess.run_dir(spark, "order-upload")
+    versions = read_sources(spark, source_dir, ("retail_customer", "retail_product", "retail_order", "retail_order_line"))
     raw = read_table(spark, source_dir, "retail_order_upload")
-    versions = read_sources(spark, source_dir, ("retail_customer", "retail_product", "retail_order",
-                                                "retail_order_line"))
-    status = ingest.order_upload_status(ingest.coerce_order_rows(raw), versions)
-    stored = _write_and_read(status, f"{root}/status")
-    now = dt.datetime.now().replace(microsecond=0)
-    headers, lines = ingest.accepted_orders(stored, now)
-    headers = _write_and_read(headers, f"{root}/retail_order")
-    lines = _write_and_read(lines, f"{root}/retail_order_line")
-    sinks.write_parquet(ingest.rejects(stored), f"{root}/rejects")
-    sinks.write_parquet(ingest.load_summary(stored, headers, lines), f"{root}/summary")
-    return ingest.order_upload_result(stored)
+    loaded = upload_loads.load_orders(raw, versions, root, dt.datetime.now().replace(microsecond=0))
+    summary = ingest.load_summary(loaded["status"], loaded["retail_order"], loaded["retail_order_line"])
+    sinks.write_parquet(summary, f"{root}/summary")
+    return ingest.order_upload_result(loaded["status"])
 
 
 def bulk_return_upload_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load uploaded return rows as returns of existing orders, minting return ids."""
     root = sess.run_dir(spark, "return-upload")
+    versions = read_sources(spark, source_dir, ("retail_order", "retail_return"))
     raw = read_table(spark, source_dir, "retail_return_upload")
-    status = ingest.return_upload_status(raw, read_table(spark, source_dir, "retail_order"),
-                                         read_table(spark, source_dir, "retail_return"))
-    stored = _write_and_read(status, f"{root}/status")
-    now = dt.datetime.now().replace(microsecond=0)
-    sinks.write_parquet(ingest.accepted_returns(stored, now), f"{root}/retail_return")
-    sinks.write_parquet(stored.filter(F.col("status") == "rejected").select("file_name", "file_row", "reason"),
-                        f"{root}/rejects")
-    return stored
+    return upload_loads.load_returns(raw, versions, root, dt.datetime.now().replace(microsecond=0))["status"]
+
+
+def uploaded_sales_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load uploaded orders and returns, refresh the stored warehouse with them, and compare sales per region."""
+    return upload_loads.refresh_with_uploads(
+        spark, read_sources(spark, source_dir), read_table(spark, source_dir, "retail_order_upload"),
+        read_table(spark, source_dir, "retail_return_upload"), sess.run_dir(spark, "uploaded-sales"))
 
 
 def form_entry_load(spark: SparkSession, source_dir: str) -> DataFrame:

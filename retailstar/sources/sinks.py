@@ -58,14 +58,15 @@ def run_concurrently(tasks: dict, workers: int = 4) -> dict:
 # is the one with Spark's ``_SUCCESS`` marker, or the one a commit record
 # names.  Nothing earlier runs wrote is ever deleted.
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` and the file system it lies on, as Hadoop objects."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -76,7 +77,7 @@ def new_attempt() -> str:
 
 def finished_attempt(spark: SparkSession, base: str) -> str | None:
     """The first attempt folder under ``base`` whose write finished, or None."""
-    p, fs = _hadoop_path(spark, base)
+    p, fs = hadoop_path(spark, base)
     if not fs.exists(p):
         return None
     names = sorted(s.getPath().getName() for s in fs.listStatus(p)
