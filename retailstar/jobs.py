@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from retailstar import session as sess
 from retailstar.functions import masks
-from retailstar.plans import analytics, catalog, dashboards, form_entries, ingest, quality, restated, runlog, stored_warehouse, upload_loads
+from retailstar.plans import (
+    analytics, archives, catalog, dashboards, form_entries, ingest, partitions, quality, restated, runlog, stored_warehouse,
+    upload_loads,
+)
 from retailstar.plans import masking as masking_plans
 from retailstar.plans import star as star_plans
 from retailstar.plans import warehouse
 from retailstar.plans.warehouse import shared_warehouse
-from retailstar.sources import sinks
+from retailstar.sources import month_tables, sinks
 from retailstar.sources.tables import CHANGE_KEYS, REFERENCE_TABLES, read_sources, read_table, snapshot_extract
 
 
@@ -583,34 +586,30 @@ def _partitioned_paths(spark: SparkSession, source_dir: str) -> dict[str, str]:
     import os
     key = (os.path.abspath(source_dir), sess.checkpoint_dir(spark) or "")
     if key not in _PARTITIONED:
-        from retailstar.plans import partitions
         root = sess.run_dir(spark, "monthly")
         src = _current(spark, source_dir)
         paths = {"orders_wide": f"{root}/orders_wide", "returns": f"{root}/returns"}
-        partitions.write_monthly(partitions.wide_order_lines(src), paths["orders_wide"])
-        partitions.write_monthly(partitions.dated_returns(src), paths["returns"])
+        month_tables.write_table(partitions.wide_order_lines(src), paths["orders_wide"])
+        month_tables.write_table(partitions.dated_returns(src), paths["returns"])
         _PARTITIONED[key] = paths
     return _PARTITIONED[key]
 
 
 def partition_orders_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the wide order-line table partitioned by order month; rows per written month."""
-    from retailstar.plans import partitions
     path = sess.run_dir(spark, "orders-wide")
-    return partitions.write_monthly(partitions.wide_order_lines(_current(spark, source_dir)), path)
+    return month_tables.write_table(partitions.wide_order_lines(_current(spark, source_dir)), path)
 
 
 def partition_returns_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write returns partitioned by their order's month; rows per written month."""
-    from retailstar.plans import partitions
     path = sess.run_dir(spark, "returns-monthly")
-    return partitions.write_monthly(partitions.dated_returns(_current(spark, source_dir)), path)
+    return month_tables.write_table(partitions.dated_returns(_current(spark, source_dir)), path)
 
 
 def read_month_range(spark: SparkSession, source_dir: str, start: dt.date = dt.date(2025, 1, 15),
                      end: dt.date = dt.date(2025, 3, 10)) -> DataFrame:
     """Lines ordered in [start, end], reading only the partitions of the months involved."""
-    from retailstar.plans import partitions
     return partitions.read_months(spark, _partitioned_paths(spark, source_dir)["orders_wide"], start, end)
 
 
@@ -621,45 +620,52 @@ def _partition_now(spark: SparkSession, source_dir: str) -> dt.datetime:
 
 def partition_coverage(spark: SparkSession, source_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Month partitions from the first data month through next month, with bounds and row counts."""
-    from retailstar.plans import partitions
-    table = spark.read.parquet(_partitioned_paths(spark, source_dir)["orders_wide"])
+    table = month_tables.read_table(spark, _partitioned_paths(spark, source_dir)["orders_wide"])
     return partitions.partition_coverage(table, now or _partition_now(spark, source_dir))
 
 
 def _partition_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(p) for name, p in _partitioned_paths(spark, source_dir).items()}
+    return {name: month_tables.read_table(spark, p) for name, p in _partitioned_paths(spark, source_dir).items()}
 
 
 def partition_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and stored size per month partition of both partitioned tables."""
-    from retailstar.plans import partitions
     return partitions.partition_distribution(_partition_tables(spark, source_dir))
 
 
 def partition_health(spark: SparkSession, source_dir: str) -> DataFrame:
     """Partition count, rows and size per partitioned table, largest first."""
-    from retailstar.plans import partitions
     return partitions.partition_health(partitions.partition_distribution(_partition_tables(spark, source_dir)))
 
 
 def archive_month(spark: SparkSession, source_dir: str, month: str = "2025-01") -> DataFrame:
-    """Export one month of the wide order-line table as CSV, checking the count."""
-    from retailstar.plans import partitions
-    return partitions.archive_month(spark, _partitioned_paths(spark, source_dir)["orders_wide"], month,
-                                    sess.run_dir(spark, f"archive-{month}"))
+    """Export one month of the wide order-line table as CSV, checking its rows."""
+    return archives.archive_month(spark, _partitioned_paths(spark, source_dir)["orders_wide"], month,
+                                  sess.run_dir(spark, f"archive-{month}"))
 
 
 def drop_month(spark: SparkSession, source_dir: str, month: str = "2025-01", confirm: bool = False) -> DataFrame:
     """Remove one month of the wide order-line table, only when confirmed."""
-    from retailstar.plans import partitions
-    result, _ = partitions.drop_month(spark, _partitioned_paths(spark, source_dir)["orders_wide"], month,
-                                      sess.run_dir(spark, "orders-wide-dropped"), confirm)
-    return result
+    path = _partitioned_paths(spark, source_dir)["orders_wide"]
+    if confirm:
+        # A table of its own, as other jobs read the shared one.
+        path = sess.run_dir(spark, "orders-wide")
+        month_tables.write_table(partitions.wide_order_lines(_current(spark, source_dir)), path)
+    return archives.drop_month(spark, path, month, confirm)
+
+
+def retire_old_months(spark: SparkSession, source_dir: str, keep: int = 36) -> DataFrame:
+    """Archive and remove the months of newly written order and return tables that are past their keeping time."""
+    root = sess.run_dir(spark, "retired-months")
+    src = _current(spark, source_dir)
+    tables = {"orders": f"{root}/orders", "returns": f"{root}/returns"}
+    month_tables.write_table(partitions.wide_order_lines(src), tables["orders"])
+    month_tables.write_table(partitions.dated_returns(src), tables["returns"])
+    return archives.retire_old_months(spark, tables, f"{root}/archive", keep)
 
 
 def partition_maintenance(spark: SparkSession, source_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Monthly upkeep pass: coverage, distribution and health, summarised per table."""
-    from retailstar.plans import partitions
     now = now or _partition_now(spark, source_dir)
     tables = _partition_tables(spark, source_dir)
     distribution = partitions.partition_distribution(tables)

@@ -1,10 +1,7 @@
-"""Monthly partitions of the wide order-line table and of returns.
+"""The wide order-line table and returns by month: their rows, ranges of months, coverage and upkeep.
 
-Rows are written with ``partitionBy`` on a 'yyyy-MM' month column.  Before
-writing, rows are rebalanced by month: adaptive execution sizes the write
-tasks from the data, joining small months and splitting busy ones.  Readers filter on the month column, which Spark
-turns into partition pruning: only folders of the wanted months are listed
-and read.
+Readers filter on the 'yyyy-MM' month column, which Spark turns into partition pruning: only folders of the wanted
+months are read.
 """
 
 from __future__ import annotations
@@ -14,9 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.sources import sinks
-
-MONTH = "month"
+from retailstar.sources.month_tables import MONTH, month_counts, read_table
 
 
 def month_text(d: F.Column) -> F.Column:
@@ -41,21 +36,9 @@ def dated_returns(src) -> DataFrame:
             .withColumn(MONTH, month_text(F.col("return_date"))))
 
 
-def write_monthly(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` partitioned by month; return the per-month row counts of what was written."""
-    spark = df.sparkSession
-    clustered = df.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "order_id")
-    sinks.write_parquet(clustered, path, partition_by=[MONTH])
-    return month_counts(spark.read.parquet(path))
-
-
-def month_counts(table: DataFrame) -> DataFrame:
-    return table.groupBy(MONTH).agg(F.count(F.lit(1)).alias("row_count")).orderBy(MONTH)
-
-
 def read_months(spark: SparkSession, path: str, start: dt.date, end: dt.date) -> DataFrame:
     """Rows with order_date in [start, end], reading only the months that intersect the range."""
-    table = spark.read.parquet(path)
+    table = read_table(spark, path)
     first, last = start.strftime("%Y-%m"), end.strftime("%Y-%m")
     return (table.filter((F.col(MONTH) >= first) & (F.col(MONTH) <= last))
             .filter((F.col("order_date") >= F.lit(start)) & (F.col("order_date") <= F.lit(end)))
@@ -109,31 +92,6 @@ def partition_health(distribution: DataFrame) -> DataFrame:
             .orderBy(F.col("size_mb").desc(), "table_name"))
 
 
-def archive_month(spark: SparkSession, path: str, month: str, dest: str) -> DataFrame:
-    """Export one month as CSV with a header and check the exported count against the partition."""
-    rows = spark.read.parquet(path).filter(F.col(MONTH) == month)
-    expected = rows.count()
-    sinks.write_csv(rows.drop(MONTH), dest)
-    exported = spark.read.option("header", True).csv(dest).count()
-    if exported != expected:
-        raise RuntimeError(f"archive of {month} wrote {exported} rows, partition has {expected}")
-    return spark.createDataFrame([(month, exported)], "month string, exported_rows bigint")
-
-
-def drop_month(spark: SparkSession, path: str, month: str, dest: str, confirm: bool = False) -> tuple[DataFrame, str]:
-    """Remove one month, only when confirmed: the table is written again to ``dest`` without it.
-
-    Returns the result row and the path of the table to read from now on
-    (``path`` itself when nothing was dropped).
-    """
-    table = spark.read.parquet(path)
-    if not confirm:
-        return spark.createDataFrame([(month, False, 0)], "month string, dropped boolean, rows_removed bigint"), path
-    removed = table.filter(F.col(MONTH) == month).count()
-    sinks.write_parquet(table.filter(F.col(MONTH) != month), dest, partition_by=[MONTH])
-    return spark.createDataFrame([(month, True, removed)], "month string, dropped boolean, rows_removed bigint"), dest
-
-
 def partition_maintenance(tables: dict[str, DataFrame], now) -> DataFrame:
     """Per table: next month's partition name, months holding rows, rows, and gap months."""
     nxt = next_month(now).strftime("%Y-%m")
@@ -155,7 +113,7 @@ def partition_maintenance(tables: dict[str, DataFrame], now) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-_WIDE = """
+MONTHLY_SQL = """
 WITH cur_order AS (SELECT * FROM retail_order
                    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY tbl_last_dt DESC) = 1),
 cur_line AS (SELECT * FROM retail_order_line
@@ -166,23 +124,23 @@ wide AS (SELECT l.order_id, l.product_id, l.sales, o.order_date, strftime(o.orde
          FROM cur_line l JOIN cur_order o USING (order_id)),
 rets AS (SELECT strftime(o.order_date, '%Y-%m') AS month FROM cur_return r JOIN cur_order o USING (order_id))"""
 
-PARTITION_ORDERS_MONTHLY_SQL = _WIDE + """
+PARTITION_ORDERS_MONTHLY_SQL = MONTHLY_SQL + """
 SELECT month, count(*) AS row_count FROM wide GROUP BY month ORDER BY month"""
 
-PARTITION_RETURNS_MONTHLY_SQL = _WIDE + """
+PARTITION_RETURNS_MONTHLY_SQL = MONTHLY_SQL + """
 SELECT month, count(*) AS row_count FROM rets GROUP BY month ORDER BY month"""
 
-READ_MONTH_RANGE_SQL = _WIDE + """
+READ_MONTH_RANGE_SQL = MONTHLY_SQL + """
 SELECT order_id, product_id, order_date, sales FROM wide
 WHERE order_date BETWEEN DATE '2025-01-15' AND DATE '2025-03-10'"""
 
-ARCHIVE_MONTH_SQL = _WIDE + """
+ARCHIVE_MONTH_SQL = MONTHLY_SQL + """
 SELECT '2025-01' AS month, count(*) AS exported_rows FROM wide WHERE month = '2025-01'"""
 
 DROP_MONTH_SQL = """
 SELECT '2025-01' AS month, FALSE AS dropped, CAST(0 AS BIGINT) AS rows_removed"""
 
-PARTITION_COVERAGE_SQL = _WIDE + """
+PARTITION_COVERAGE_SQL = MONTHLY_SQL + """
 , counts AS (SELECT month, count(*) AS n FROM wide GROUP BY month),
 months AS (SELECT CAST(unnest(generate_series(
              CAST((SELECT min(month) FROM counts) || '-01' AS DATE),
@@ -192,7 +150,7 @@ SELECT 'orders_' || strftime(range_start, '%Y_%m') AS partition_name, range_star
        CAST(range_start + INTERVAL 1 MONTH AS DATE) AS range_end, coalesce(c.n, 0) AS row_count
 FROM months LEFT JOIN counts c ON c.month = strftime(range_start, '%Y-%m') ORDER BY range_start"""
 
-PARTITION_MAINTENANCE_SQL = _WIDE + """
+PARTITION_MAINTENANCE_SQL = MONTHLY_SQL + """
 , nxt AS (SELECT strftime(date_trunc('month', max(order_date)) + INTERVAL 1 MONTH, '%Y-%m') AS m FROM retail_order),
 t AS (SELECT 'orders_wide' AS table_name, month FROM wide UNION ALL SELECT 'returns', month FROM rets),
 s AS (SELECT table_name, count(DISTINCT month) AS pc, count(*) AS total, min(month) AS lo, max(month) AS hi
