@@ -1,108 +1,36 @@
 """Dense surrogate keys without a single-task window.
 
-A ``row_number()`` over the whole table runs in one task.  Instead:
-
-1. the rows are counted; an input of at most one bucket is numbered by a
-   single ordered ``row_number`` (a bounded task), a larger one is
-   checkpointed once to the shared checkpoint folder, so the passes below
-   read stored rows instead of recomputing the plan;
-2. a sample of natural keys (bounded by the bucket count, not by the data)
-   is collected and cut into bucket boundaries;
-3. each row's bucket is found by a binary search written as nested ``CASE``
-   expressions over those boundary literals, so a row's bucket depends only
-   on its key, never on how the rows happen to be partitioned;
-4. bucket sizes are counted (one small row per bucket) and turned into running
-   offsets, which are broadcast back;
-5. inside each bucket ``row_number`` over the natural key gives the position.
-
-Every step is a pure function of the data, so a recomputed partition after a
-lost executor gets exactly the same numbers.
+Rows are sorted into ranges of their natural key and stored with their range and their place in it.  The sizes of the
+ranges add up to where each one begins, so a row's key is that beginning plus its place.  The stored places never change,
+so a lost executor or a second pass over the data gives the same keys.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
-SAMPLES_PER_BUCKET = 64
-
-
-def _less_than(cols: list[str], bound: tuple) -> Column:
-    """Lexicographic ``(cols) < bound``."""
-    cond = None
-    for i in reversed(range(len(cols))):
-        here = F.col(cols[i]) < F.lit(bound[i])
-        cond = here if cond is None else here | ((F.col(cols[i]) == F.lit(bound[i])) & cond)
-    return cond
-
+from retailstar.session import run_dir
+from retailstar.sources.sinks import write_parquet
 
-def _bucket_expr(cols: list[str], bounds: list[tuple], lo: int = 0, hi: int | None = None) -> Column:
-    """Bucket index in ``lo..hi``: the number of boundaries that are <= the key."""
-    if hi is None:
-        hi = len(bounds)
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(_less_than(cols, bounds[mid]), _bucket_expr(cols, bounds, lo, mid)) \
-        .otherwise(_bucket_expr(cols, bounds, mid + 1, hi))
-
-
-def _boundaries(df: DataFrame, cols: list[str], n: int, buckets: int) -> list[tuple]:
-    want = min(n, buckets * SAMPLES_PER_BUCKET)
-    fraction = min(1.0, 1.5 * want / max(n, 1))
-    sample = sorted(tuple(r) for r in df.select(*cols).sample(False, fraction, seed=17).collect())
-    if not sample:
-        return []
-    step = len(sample) / buckets
-    picked = sorted({sample[min(len(sample) - 1, int(round(i * step)))] for i in range(1, buckets)})
-    return picked
-
-
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` cut from its lineage: a reliable checkpoint, or a written table when no
-    checkpoint folder is set."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    from retailstar.session import run_dir
-    path = run_dir(spark, "key-input")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+PLACE_BITS = 33  # monotonically_increasing_id counts within a partition in its lower 33 bits
 
 
-def dense_keys(df: DataFrame, natural_key, key_name: str, start: int = 0,
-               rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> DataFrame:
+def dense_keys(df: DataFrame, natural_key, key_name: str, start: int = 0) -> DataFrame:
     """Number rows ``start + 1 .. start + n`` in byte order of ``natural_key``.
 
-    ``natural_key`` must be unique and non-null in ``df``.  ``start`` is the
-    largest key already in use (see :func:`max_key`), so new rows continue
-    after it.
+    ``natural_key`` must be unique and non-null in ``df``.  ``start`` is the largest key already in use (see
+    :func:`max_key`), so new rows continue after it.
     """
-    cols = list(natural_key)
     spark = df.sparkSession
-    n = df.count()
-    if n <= rows_per_bucket:
-        # One bucket: a single ordered row_number, bounded by rows_per_bucket rows.
-        return df.withColumn(key_name, (F.row_number().over(Window.orderBy(*cols)) + F.lit(start)).cast("bigint"))
-    stored = _stored(df)
-    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
-    bounds = _boundaries(stored, cols, n, buckets) if buckets > 1 else []
-    tagged = stored.withColumn("_bucket", _bucket_expr(cols, bounds) if bounds else F.lit(0))
-    sizes = dict(tuple(r) for r in tagged.groupBy("_bucket").agg(F.count(F.lit(1))).collect())
-    offsets, running = [], start
-    for b in range(len(bounds) + 1):
-        offsets.append((b, running))
-        running += sizes.get(b, 0)
-    offset_df = spark.createDataFrame(offsets, "_bucket int, _offset long")
-    within = Window.partitionBy("_bucket").orderBy(*cols)
-    keyed = (tagged.withColumn("_position", F.row_number().over(within))
-             .join(F.broadcast(offset_df), "_bucket"))
-    return (keyed.withColumn(key_name, (F.col("_offset") + F.col("_position")).cast("bigint"))
-            .drop("_bucket", "_position", "_offset"))
+    ordered = df.repartitionByRange(*natural_key).sortWithinPartitions(*natural_key) \
+        .withColumn("_place", F.monotonically_increasing_id())
+    placed = spark.read.schema(ordered.schema).parquet(write_parquet(ordered, run_dir(spark, "keys")))
+    sizes = placed.groupBy(F.shiftright("_place", PLACE_BITS).alias("_range")).agg(F.count("*").alias("_size"))
+    # One row per range, so one task can add them up.
+    begins = sizes.select("_range", (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size") + start).alias("_begin"))
+    return placed.withColumn("_range", F.shiftright("_place", PLACE_BITS)).join(F.broadcast(begins), "_range") \
+        .withColumn(key_name, F.col("_begin") + F.col("_place") % (1 << PLACE_BITS) + 1).drop("_range", "_begin", "_place")
 
 
 def max_key(df: DataFrame, key_name: str) -> int:
