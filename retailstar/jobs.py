@@ -526,18 +526,21 @@ def recent_change_counts(spark: SparkSession, source_dir: str, now: dt.datetime
 
 
 def incremental_star_refresh(spark: SparkSession, source_dir: str, until: dt.datetime | None = None) -> DataFrame:
-    """Refresh the warehouse of the last successful run with the changes up to ``until``."""
-    counts, _ = warehouse.refresh_run(spark, source_dir, sess.run_dir(spark, "incremental"), until)
-    return counts
+    """Refresh the warehouse of the last successful run with the changes up to ``until``; counts per table."""
+    versions, root = read_sources(spark, source_dir), sess.run_dir(spark, "incremental")
+    since = runlog.watermark_value(read_table(spark, source_dir, "retail_etl_run_log"))
+    stored_warehouse.refresh_warehouse(spark, versions, root, since)
+    run = stored_warehouse.refresh_warehouse(spark, versions, root, until or stored_warehouse.latest_stamp(versions))
+    return warehouse.refresh_counts(stored_warehouse.read_warehouse(spark, root), run["changed"])
 
 
 def quality_gated_refresh(spark: SparkSession, source_dir: str, until: dt.datetime | None = None,
                           gate: bool = True) -> DataFrame:
     """The incremental refresh, run only when no orphan lines or returns exist; else a FAILED run."""
-    _, info = warehouse.refresh_run(spark, source_dir, sess.run_dir(spark, "gated"), until, gate=gate)
-    return spark.createDataFrame([(info["outcome"], int(info["orphan_lines"]), int(info["orphan_returns"]),
-                                   int(info["loaded_lines"]))],
-                                 "outcome string, orphan_lines bigint, orphan_returns bigint, loaded_lines bigint")
+    versions = read_sources(spark, source_dir)
+    since = runlog.watermark_value(read_table(spark, source_dir, "retail_etl_run_log"))
+    run = stored_warehouse.gated_refresh(spark, versions, sess.run_dir(spark, "gated"), until or stored_warehouse.latest_stamp(versions), gate, since)
+    return spark.createDataFrame([tuple(run.values())], "outcome string, orphan_lines bigint, orphan_returns bigint, loaded_lines bigint")
 
 
 def staged_phase_rerun(spark: SparkSession, source_dir: str) -> DataFrame:

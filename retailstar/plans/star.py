@@ -145,18 +145,17 @@ def latest_return_per_order(returns: DataFrame) -> DataFrame:
 
 def sales_rows(lines: DataFrame, orders: DataFrame, returns: DataFrame,
                dims: dict[str, DataFrame]) -> DataFrame:
-    """Fact-sales rows before numbering: dimension links and measures per line."""
-    headers = orders.select("order_id", "customer_id")
-    linked = (lines.select("order_id", "product_id", "quantity", "sales", "discount", "profit",
-                           "ship_date", "shipping_cost")
-              .join(headers, "order_id", "left")
-              .join(latest_return_per_order(returns), "order_id", "left"))
-    customers = dims["dim_customer"].select("customer_id", "customer_key")
-    products = dims["dim_product"].select("product_id", "product_key")
-    rets = dims["dim_return"].select("return_id", "return_key")
-    return (linked.join(customers, "customer_id", "left")
-            .join(products, "product_id", "left")
-            .join(rets, "return_id", "left")
+    """Fact-sales rows before numbering: dimension links and measures per line.
+
+    Customer and return keys are put on the orders first.  So lines are joined by order and by product only, never by a
+    customer with very many lines or by a return that most of them lack.
+    """
+    headers = orders.select("order_id", "customer_id").join(
+        dims["dim_customer"].select("customer_id", "customer_key"), "customer_id", "left").select("order_id", "customer_key")
+    returned = latest_return_per_order(returns).join(
+        dims["dim_return"].select("return_id", "return_key"), "return_id", "left").select("order_id", "return_key")
+    return (lines.join(headers, "order_id", "left").join(returned, "order_id", "left")
+            .join(dims["dim_product"].select("product_id", "product_key"), "product_id", "left")
             .select("order_id", "product_id", "customer_key", "product_key",
                     date_key(F.col("ship_date")).alias("date_key"), "return_key",
                     "sales", "quantity", "discount", "profit", "shipping_cost"))

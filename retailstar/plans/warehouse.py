@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -149,11 +150,11 @@ def shared_warehouse(spark: SparkSession, source_dir: str) -> dict[str, DataFram
 # ---------------------------------------------------------------- incremental runs
 
 def write_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    out = {}
-    for name, df in tables.items():
-        sinks.write_parquet(df, table_dir(root, name))
-        out[name] = df.sparkSession.read.parquet(table_dir(root, name))
-    return out
+    """Write tables that don't depend on each other side by side; returns them read back."""
+    def write(name: str, df: DataFrame) -> DataFrame:
+        return df.sparkSession.read.schema(df.schema).parquet(sinks.write_parquet(df, table_dir(root, name)))
+
+    return sinks.run_concurrently({name: partial(write, name, df) for name, df in tables.items()})
 
 
 def incremental_refresh(versions_until: dict[str, DataFrame], changes: dict[str, DataFrame],
@@ -188,52 +189,6 @@ def refresh_counts(tables: dict[str, DataFrame], changed: dict[str, int]) -> Dat
     return changes.join(record_counts(tables, star.WAREHOUSE_TABLES), "table_name")
 
 
-def refresh_run(spark: SparkSession, source_dir: str, root: str, until=None, gate: bool | None = None,
-                now=None) -> tuple[DataFrame, dict]:
-    """Build the warehouse as it stood at the last successful run, then refresh it up to ``until``.
-
-    ``since`` is the run log's latest successful run.  With ``gate`` set, the
-    integrity checks run first on current rows stamped at or before ``until``;
-    orphan lines or returns stop the run, which then logs FAILED and loads
-    nothing.  Returns per-table counts and a dict describing the run.
-    """
-    from retailstar.plans import changes as cdc
-    from retailstar.plans import quality, refresh
-    from retailstar.sources.tables import CHANGE_KEYS
-    now = now or dt.datetime.now().replace(microsecond=0)
-    versions = read_sources(spark, source_dir)
-    base_log = read_table(spark, source_dir, "retail_etl_run_log")
-    since = runlog.watermark_value(base_log)
-    if until is None:
-        until = max(versions[t].agg(F.max("tbl_last_dt")).first()[0] for t in CHANGE_KEYS)
-    base_root = table_dir(root, "base")
-    base = write_star(current_sources(versions, until=since), base_root, now)
-    info = {"since": since, "until": until, "outcome": "SUCCESS", "orphan_lines": 0, "orphan_returns": 0}
-    if gate is not None:
-        checks = quality.check_data_integrity(current_sources(versions, until=until))
-        counts = {r["table_name"]: r["issue_count"] for r in
-                  checks.filter(F.col("check_type") == "Orphaned Records").collect()}
-        info["orphan_lines"] = counts.get("retail_order_line", 0)
-        info["orphan_returns"] = counts.get("retail_return", 0)
-        if gate and (info["orphan_lines"] > 0 or info["orphan_returns"] > 0):
-            info["outcome"] = "FAILED"
-            info["loaded_lines"] = 0
-            append_run(spark, base_root, base_log, "FAILED", "quality_gate", now, loaded=0,
-                       error=f"orphaned lines {info['orphan_lines']}, orphaned returns {info['orphan_returns']}")
-            info["root"] = base_root
-            return refresh_counts(base, {}), info
-    change_sets = cdc.extract_changes(versions, since, until, tables=tuple(CHANGE_KEYS))
-    changed = refresh.changed_counts(change_sets)
-    new_root = table_dir(root, "refreshed")
-    written = incremental_refresh(refresh.within(versions, until), change_sets, base, new_root, now)
-    info["loaded_lines"] = written.pop("_touched_lines").count()
-    append_run(spark, new_root, base_log, "SUCCESS", "incremental", now,
-               extracted=sum(changed.values()), transformed=info["loaded_lines"], loaded=info["loaded_lines"],
-               watermark=until)
-    info["root"] = new_root
-    return refresh_counts(written, changed), info
-
-
 # ---------------------------------------------------------------- phase-by-phase runs
 
 PHASES = ("extract", "transform", "load")

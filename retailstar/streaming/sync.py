@@ -1,27 +1,20 @@
-"""Warehouse kept current from streams of source change rows.
+"""The stored warehouse kept current from streams of source change rows.
 
-The five change-extract tables are read as file streams and unioned into one
-stream of change rows.  Each micro-batch is applied with ``foreachBatch``:
-its rows are stored with the source copy the sync keeps (a folder per batch
-and attempt), the incremental refresh runs against the previous
-batch's warehouse and writes a new warehouse version, and a commit row is
-appended last.  A batch whose commit row exists is skipped, so replaying a
-batch or restarting the query changes nothing; every write goes to a new
-attempt folder, so nothing an earlier run wrote is overwritten.  Late rows (old orders with new
+The five change-extract tables are read as file streams and unioned into one stream.  Each micro-batch is loaded into the
+stored warehouse as a run of its own, with a row in the run log that carries the batch's number.  A batch that the
+log holds is skipped, so replaying a batch or restarting the query changes nothing.  Late rows (old orders with new
 stamps) are ordinary changes: nothing is dropped by event time.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailstar.plans import warehouse
-from retailstar.sources import sinks
-from retailstar.sources.tables import CHANGE_KEYS, SCHEMAS, current_sources
+from retailstar.operators.versions import STAMP
+from retailstar.plans import runlog, stored_warehouse
+from retailstar.sources.tables import CHANGE_KEYS, SCHEMAS
 
 ENVELOPE_FIELDS: list[T.StructField] = []
 for _name in CHANGE_KEYS:
@@ -42,63 +35,19 @@ def _from_envelope(df: DataFrame, name: str) -> DataFrame:
     return df.filter(F.col("source_table") == name).select(*SCHEMAS[name].fieldNames())
 
 
-def _committed(spark: SparkSession, root: str) -> DataFrame | None:
-    if not sinks.path_exists(spark, f"{root}/commits"):
-        return None
-    return spark.read.parquet(f"{root}/commits")
-
-
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    commits = _committed(spark, root)
-    if commits is None:
-        return None
-    row = commits.orderBy(F.col("batch_id").desc()).first()
-    return row["warehouse"] if row else None
-
-
 def apply_change_batch(batch: DataFrame, batch_id: int, reference: dict[str, DataFrame], root: str) -> None:
-    """Apply one micro-batch of change rows to the warehouse; skip it when already committed.
-
-    The batch's rows and the new warehouse version go to folders named by a
-    new attempt; the commit row, appended last, names them.  An unfinished
-    attempt of a stopped run is never read and never overwritten.
-    """
+    """Load one micro-batch of change rows; the first one brings the reference tables along."""
     spark = batch.sparkSession
-    commits = _committed(spark, root)
-    if commits is not None and not commits.filter(F.col("batch_id") == batch_id).isEmpty():
-        return
-    now = dt.datetime.now().replace(microsecond=0)
-    attempt = sinks.new_attempt()
-    this_path = f"{root}/source/batch={batch_id}/attempt={attempt}"
-    sinks.write_parquet(batch, this_path)
-    this = spark.read.parquet(this_path)
-    known = this
-    if commits is not None:
-        stored = spark.read.parquet(f"{root}/source")
-        applied = commits.select(F.col("batch_id").cast("int").alias("batch"), F.col("source_attempt").alias("attempt"))
-        earlier = stored.join(applied, ["batch", "attempt"], "left_semi").select(*this.columns)
-        known = earlier.unionByName(this)
-    versions = {**reference, **{n: _from_envelope(known, n) for n in CHANGE_KEYS}}
-    changes = {n: _from_envelope(this, n).distinct() for n in CHANGE_KEYS}
-    previous = latest_version(spark, root)
-    target = f"{root}/warehouse/batch-{batch_id}-{attempt}"
-    if previous is None:
-        # Nothing applied yet: the warehouse is a full build of the rows that have arrived.
-        written = warehouse.write_star(current_sources(versions), target, now)
-        loaded = written["fact_sales"].count()
-    else:
-        written = warehouse.incremental_refresh(versions, changes, warehouse.read_warehouse(spark, previous),
-                                                target, now)
-        loaded = written.pop("_touched_lines").count()
-    commit = spark.createDataFrame(
-        [(batch_id, attempt, target, loaded, now)],
-        "batch_id long, source_attempt string, warehouse string, loaded_lines long, committed_at timestamp_ntz")
-    sinks.write_parquet(commit, f"{root}/commits", mode="append")
+    changes = {n: _from_envelope(batch, n).distinct() for n in CHANGE_KEYS}
+    if stored_warehouse.read_log(spark, root) is None:
+        changes |= reference
+    until = batch.agg(F.max(STAMP)).first()[0] or runlog.EPOCH_WATERMARK
+    stored_warehouse.load_changes(spark, changes, root, until, batch=batch_id)
 
 
 def change_stream_sync(spark: SparkSession, change_dirs: dict[str, str], reference: dict[str, DataFrame],
                        root: str, checkpoint: str, max_files_per_batch: int = 1) -> dict[str, DataFrame]:
-    """Drain the change folders (available-now trigger) into the warehouse; return its latest version.
+    """Drain the change folders (available-now trigger) into the warehouse; return its tables.
 
     ``change_dirs`` maps each change-extract table to a folder receiving
     Parquet files of its change rows, oldest first.
@@ -115,5 +64,4 @@ def change_stream_sync(spark: SparkSession, change_dirs: dict[str, str], referen
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    latest = latest_version(spark, root)
-    return warehouse.read_warehouse(spark, latest) if latest else {}
+    return stored_warehouse.read_warehouse(spark, root)

@@ -52,18 +52,17 @@ def apply_upload_batch(batch: DataFrame, batch_id: int, versions: dict[str, Data
     commits = _commits(spark, out_root)
     if commits is not None and not commits.filter(F.col("batch") == batch_id).isEmpty():
         return
+    earlier = {name: committed(spark, out_root, name) for name in ("retail_order", "retail_order_line")}
+    earlier = {name: df.filter(F.col("batch") < batch_id).select(*versions[name].columns) for name, df in earlier.items() if df is not None}
     src = dict(versions)
-    for name in ("retail_order", "retail_order_line"):
-        earlier = committed(spark, out_root, name)
-        if earlier is not None:
-            src[name] = versions[name].unionByName(
-                earlier.filter(F.col("batch") < batch_id).select(*versions[name].columns))
+    if "retail_order_line" in earlier:
+        src["retail_order_line"] = versions["retail_order_line"].unionByName(earlier["retail_order_line"])
     attempt = sinks.new_attempt()
 
     def folder(name: str) -> str:
         return f"{out_root}/{name}/batch={batch_id}/attempt={attempt}"
 
-    status = ingest.order_upload_status(ingest.coerce_order_rows(batch), src)
+    status = ingest.order_upload_status(ingest.coerce_order_rows(batch), src, earlier.get("retail_order"))
     sinks.write_parquet(status, folder("status"))
     stored = spark.read.parquet(folder("status"))
     headers, lines = ingest.accepted_orders(stored, now)
