@@ -32,10 +32,10 @@ def write_table(df: DataFrame, path: str, order: str = "order_id") -> DataFrame:
     """
     spark = df.sparkSession
     sinks.write_parquet(df.hint("rebalance", MONTH).sortWithinPartitions(MONTH, order), path, partition_by=[MONTH])
-    counts = month_counts(spark.read.schema(df.schema).parquet(path))
+    counts = [tuple(r) for r in month_counts(spark.read.schema(df.schema).parquet(path)).collect()]
     # A null month gets the folder that Spark names for it.
-    _publish(spark, path, 1, [(r[MONTH], f"{path}/{MONTH}={r[MONTH] or '__HIVE_DEFAULT_PARTITION__'}", r["row_count"]) for r in counts.collect()])
-    return counts
+    _publish(spark, path, 1, [(month, f"{path}/{MONTH}={month or '__HIVE_DEFAULT_PARTITION__'}", rows) for month, rows in counts])
+    return spark.createDataFrame(counts, "month string, row_count bigint")
 
 
 def month_counts(table: DataFrame) -> DataFrame:
