@@ -1,15 +1,16 @@
 """Main text of web pages by the distribution of text over lines.
 
 The markup is stripped so that each block element gives one line.  Containers that say
-what they are (menus, footers, forms, adverts, comments and so on) give no lines, unless
-one that is only named so holds most of the page's text.  The text lengths are then
+what they are (menus, footers, forms, adverts, comments and so on) give no lines, unless a form, or
+one that is only named so, holds most of the page's text.  The text lengths are then
 summed over a sliding window of lines: the main text begins where the sum surges and ends where
 it dives for good, and every line between the two is kept, however short.  Text of links
 outside an ``article`` or ``main`` element does not count towards the sums; text inside one counts more.
-Short lines next to the main text belong to it if they share its container, as do headings before it.
+Short lines next to the main text belong to it if they share its article or container, as do headings before it.
 
 Defined results for odd input: null, empty or text-free pages give an empty text; tags
-that are never closed end with their parent; repeated rows each get their own row.
+that are never closed end with their parent, and a tag without its bracket takes the rest of the page, as in a browser;
+repeated rows each get their own row.  The time for a page grows with its length alone.
 """
 
 from __future__ import annotations
@@ -30,12 +31,13 @@ ARTICLE_WEIGHT = 3
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|$)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    # A quote opens a value only right after the equals sign.
+    r"|<[!?][^>]*+(?:>|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|$)", re.S | re.I)
 _BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
               "footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table "
               "tbody td tfoot th thead tr ul".split())
 _NESTED = _BLOCKS - set("dd dt h1 h2 h3 h4 h5 h6 hr li p tbody td tfoot th thead tr".split()) | {"a", "button", "select"}
-_SKIPPED = {"nav", "footer", "aside", "form", "menu", "dialog", "head", "button", "select"}
+_SKIPPED = {"nav", "footer", "aside", "menu", "dialog", "head", "button", "select"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _KINDS = (r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|copyright|disqus|footer|login|masthead|menu"
@@ -53,13 +55,15 @@ class Line(NamedTuple):
 
     text: str
     size: int
-    inside: bool  # an article or main element
+    article: int  # container of the outermost article or main element around it, 0 if there is none
     heading: bool
     container: int
 
 
 def _is_aside(tag: str, attributes: str, inside: bool) -> bool:
-    """Whether the names of a container say that it does not hold the main text."""
+    """Whether a container says that it does not hold the main text."""
+    if tag == "form":
+        return True
     if tag in ("html", "body", "main", "article", "a"):
         return False
     names = [name for value in _NAMED.findall(attributes) for name in value.strip("\"'").split()]
@@ -67,7 +71,7 @@ def _is_aside(tag: str, attributes: str, inside: bool) -> bool:
 
 
 def _weight(line: Line) -> int:
-    return (ARTICLE_WEIGHT - 1) * line.size + len(line.text) if line.inside else line.size
+    return (ARTICLE_WEIGHT - 1) * line.size + len(line.text) if line.article else line.size
 
 
 class Page:
@@ -78,9 +82,14 @@ class Page:
         self.parents = [0]
         self.asides = [0]  # the nearest container, from each one upwards, that is named as an aside
         self._read(page)
+        self.last_inside = list(range(len(self.parents)))  # highest number of a container within each one
+        for container in range(len(self.parents) - 1, 0, -1):
+            parent = self.parents[container]
+            self.last_inside[parent] = max(self.last_inside[parent], self.last_inside[container])
 
     def _read(self, page: str) -> None:
-        open_tags: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]  # tag, skipped, in an article, container
+        open_tags: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]  # tag, skipped, outermost article, container
+        opened: Counter[str] = Counter()
         parts: list[str] = []
         linked = 0
         heading = False
@@ -106,46 +115,47 @@ class Page:
             elif tag == "br":
                 parts.append(" ")
             if tag in _NESTED and not m[2]:
-                _, skipped, inside, container = open_tags[-1]
-                skipped = skipped or tag in _SKIPPED or (tag == "header" and not inside)
+                _, skipped, article, container = open_tags[-1]
+                skipped = skipped or tag in _SKIPPED or (tag == "header" and not article)
                 if not m[4].endswith("/"):
                     if tag in _BLOCKS and tag not in ("html", "body") and not skipped:
                         self.parents.append(container)
-                        self.asides.append(len(self.asides) if _is_aside(tag, m[4], inside) else self.asides[container])
+                        self.asides.append(len(self.asides) if _is_aside(tag, m[4], article > 0) else self.asides[container])
                         container = len(self.parents) - 1
-                    open_tags.append((tag, skipped, not skipped and (inside or tag in ("article", "main")), container))
-            elif tag in _NESTED:
-                place = next((k for k in range(len(open_tags) - 1, 0, -1) if open_tags[k][0] == tag), 0)
-                if place:
-                    del open_tags[place:]
+                        if tag in ("article", "main"):
+                            article = article or container
+                    open_tags.append((tag, skipped, 0 if skipped else article, container))
+                    opened[tag] += 1
+            elif tag in _NESTED and opened[tag]:
+                closed = ""
+                while closed != tag:
+                    closed = open_tags.pop()[0]
+                    opened[closed] -= 1
         if at < len(page) and not open_tags[-1][1]:
             parts.append(page[at:])
         flush()
 
-    def _asides_around(self, line: Line) -> Iterator[int]:
-        aside = self.asides[line.container]
-        while aside:
-            yield aside
-            aside = self.asides[self.parents[aside]]
-
     def own_lines(self) -> list[Line]:
         """The lines outside asides.  An aside with a dense text, longer than the rest of the page, is none."""
-        text, weight = Counter(), Counter()
+        text, weight = [0] * len(self.parents), [0] * len(self.parents)
         for line in self.lines:
-            for aside in self._asides_around(line):
-                text[aside] += line.size
-                weight[aside] += _weight(line)
-        total = sum(map(_weight, self.lines))
-        dropped = {aside for aside in weight if text[aside] <= max(total - weight[aside], DENSE)}
-        return [line for line in self.lines if dropped.isdisjoint(self._asides_around(line))]
+            text[line.container] += line.size
+            weight[line.container] += _weight(line)
+        for container in range(len(self.parents) - 1, 0, -1):  # parents have smaller numbers
+            text[self.parents[container]] += text[container]
+            weight[self.parents[container]] += weight[container]
+        dropped = [False] * len(self.parents)
+        for container in range(1, len(self.parents)):
+            aside = self.asides[container] == container and text[container] <= max(weight[0] - weight[container], DENSE)
+            dropped[container] = aside or dropped[self.parents[container]]
+        return [line for line in self.lines if not dropped[line.container]]
 
     def together(self, line: Line, border: Line) -> bool:
-        """Whether ``line`` stands in the container of ``border`` or in the one around it, short of the whole page."""
+        """Whether ``line`` stands in the article of ``border``, in its container or in the one around that, short of the whole page."""
+        if border.article:
+            return line.article == border.article
         shared = self.parents[border.container] or border.container
-        at = line.container
-        while at > shared:  # parents have smaller numbers
-            at = self.parents[at]
-        return at == shared and (shared > 0 or line.container == 0)
+        return line.size > 0 and (shared <= line.container <= self.last_inside[shared] if shared else line.container == 0)
 
 
 def _dense(sizes: list[int], level: float) -> list[int]:
@@ -159,20 +169,18 @@ def main_text(page: str | None) -> str:
     """The kept lines, joined by line breaks."""
     whole = Page(page or "")
     lines = whole.own_lines()
-    inside = [_weight(line) if line.inside else 0 for line in lines]
-    outside = [0 if line.inside else line.size for line in lines]
+    inside = [_weight(line) if line.article else 0 for line in lines]
+    outside = [0 if line.article else line.size for line in lines]
     peak = max((sum(sizes[i:i + WINDOW]) for sizes in (inside, outside) for i in range(len(sizes))), default=0)
     level = min(DENSE * (ARTICLE_WEIGHT if any(inside) else 1), peak / 2)
-    if sum(inside) >= sum(outside):  # the articles hold the main text, with their short lines and links
-        dense = [i for i, line in enumerate(lines) if line.inside] + _dense(outside, DENSE * ARTICLE_WEIGHT)
-    else:
-        dense = _dense(inside, level) + _dense(outside, level)
+    # Where articles hold most of the text, only a long text outside counts too.
+    dense = _dense(inside, level) + _dense(outside, DENSE * ARTICLE_WEIGHT if sum(inside) >= sum(outside) else level)
     if not dense:
         return ""
     first, last = min(dense), max(dense)
-    while first and (lines[first - 1].size and (lines[first - 1].heading or whole.together(lines[first - 1], lines[first]))):
+    while first and ((lines[first - 1].heading and lines[first - 1].size) or whole.together(lines[first - 1], lines[first])):
         first -= 1
-    while last + 1 < len(lines) and lines[last + 1].size and whole.together(lines[last + 1], lines[last]):
+    while last + 1 < len(lines) and whole.together(lines[last + 1], lines[last]):
         last += 1
     return "\n".join(line.text for line in lines[first:last + 1])
 

@@ -6,6 +6,7 @@ All texts are made up for these tests.
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -222,3 +223,24 @@ def test_links_to_hosts_without_pages_count(spark):
     rules = {"bad.example/": "block", "good.example/en/": "allow"}
     found = host_trust.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()
     assert {r["page_id"]: r["verdict"] for r in found} == {1: "block", 2: "allow", 3: "allow"}
+
+
+def test_forms_and_quotes_do_not_hide_the_article():
+    body = ("Long text here. " * 30).strip()
+    assert page_text.main_text(f"<body><form action='/'><nav>Home</nav><h1>Title</h1><div><p>{body}</p></div><input></form>") == f"Title\n{body}"
+    assert page_text.main_text(f"<div><p>{body}</p></div><form><label>Your name and your mail address</label></form>") == body
+    assert page_text.main_text(f"<p title=it's>Title</p><p>{body}</p><p>Don't.</p>").endswith(f"{body}\nDon't.")
+
+
+@pytest.mark.parametrize("unit", ["<a ", "<div>x", "<a x=\"", "<div class=ad>x ", "</section><div>", "<!", "<article>x<form>y"])
+def test_a_megabyte_of_broken_markup_is_read_in_seconds(unit):
+    start = time.monotonic()
+    page_text.main_text(unit * (1_000_000 // len(unit)))
+    assert time.monotonic() - start < 20
+
+
+def test_window_sums_decide_within_a_page():
+    """Short lines far from the long text are left out, on both sides."""
+    body = ("Long text here. " * 30).strip()
+    far = "<div><p>Few words.</p></div>"
+    assert page_text.main_text(far * 5 + f"<section><div><p>{body}</p></div></section>" + far * 5) == body
