@@ -4,12 +4,12 @@ Texts are cut into pieces of at most the sequence length.  A dynamic program ove
 histogram of piece lengths chooses the bucket boundaries that need the least padding, and
 each bucket is filled into batches of a fixed token budget.
 
-Buckets of any size are split into shares of about ``SHARE`` pieces by a hash of the text,
-so that no task numbers a whole bucket; each share ends with at most one batch that is not
-full.
+Buckets of any size are split into shares by a hash of the row, so that no task numbers a whole
+bucket.  A share holds about ``SHARE`` pieces, or ``SHARE_BATCHES`` whole batches if these are more, and ends with at most one
+batch that is not full.
 
 Defined results for odd input: null and empty texts have no tokens and no piece; repeated
-rows are packed once per row; an empty table gives no batches.
+and null ids are packed once per row; an empty table gives no batches.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from retailstar.llm.storage import stored
 
 SHARE = 4096
+SHARE_BATCHES = 16
 
 
 def bucket_lengths(histogram: dict[int, int], buckets: int) -> list[int]:
@@ -57,8 +58,9 @@ def pack(lengths: DataFrame, sequence_length: int = 2048, buckets: int = 16, bat
     ``batch_id`` and ``slot``.  A batch holds pieces of one bucket, ``batch_tokens`` // ``bucket_length`` at most.
     """
     last = F.floor((F.col("n_tokens") - 1) / sequence_length).cast("int")
-    pieces = stored(lengths.filter("n_tokens > 0").select("doc_id", "n_tokens", F.explode(F.sequence(F.lit(0), last)).alias("piece"))
-                    .select("doc_id", "piece", (F.col("piece").cast("long") * sequence_length).alias("first_token"),
+    rows = lengths.filter("n_tokens > 0").withColumn("row", F.monotonically_increasing_id())
+    pieces = stored(rows.select("doc_id", "row", "n_tokens", F.explode(F.sequence(F.lit(0), last)).alias("piece"))
+                    .select("doc_id", "row", "piece", (F.col("piece").cast("long") * sequence_length).alias("first_token"),
                             F.least(F.col("n_tokens") - F.col("piece") * sequence_length, F.lit(sequence_length)).cast("int").alias("n_tokens")))
     histogram = {r["n_tokens"]: r["n"] for r in pieces.groupBy("n_tokens").agg(F.count("*").alias("n")).collect()}
     bounds = bucket_lengths(histogram, buckets)
@@ -66,9 +68,9 @@ def pack(lengths: DataFrame, sequence_length: int = 2048, buckets: int = 16, bat
     for low, high in reversed(list(zip([0, *bounds], bounds, strict=False))):
         held = sum(n for k, n in histogram.items() if low < k <= high)
         length = F.when(F.col("n_tokens") <= high, high).otherwise(length)
-        shares = F.when(F.col("n_tokens") <= high, -(-held // SHARE)).otherwise(shares)
-    order = ["mark", "doc_id", "piece"]
-    placed = pieces.withColumn("bucket_length", length).withColumn("mark", F.xxhash64("doc_id", "piece")) \
+        shares = F.when(F.col("n_tokens") <= high, max(1, held // max(SHARE, SHARE_BATCHES * (batch_tokens // high)))).otherwise(shares)
+    order = ["mark", "row", "piece", "doc_id"]
+    placed = pieces.withColumn("bucket_length", length).withColumn("mark", F.xxhash64("row", "piece")) \
         .withColumn("share", F.pmod("mark", shares).cast("int"))
     # Numbering within a share: the rank in the ordered list of its at most about SHARE pieces.
     grouped = placed.groupBy("bucket_length", "share").agg(F.sort_array(F.collect_list(
