@@ -62,7 +62,7 @@ def train_filters(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     rows = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     total = rows.count()
     share = min(1.0, sample_rows / max(total, 1))
-    chosen = rows.filter(F.pmod(F.xxhash64(text_col, F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = rows.filter(F.pmod(F.xxhash64(text_col, F.lit(7)), F.lit(1 << 50)) < int(share * (1 << 50)))
     chosen = chosen.select(F.col(lang_col).alias("lang"), _spaced(F.col(text_col)).alias("text"))
 
     def count(batches):
@@ -77,6 +77,8 @@ def train_filters(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 
     counts = chosen.mapInArrow(count, "gram long, lang string, n long").groupBy("gram", "lang").agg(F.sum("n").alias("n"))
     sizes = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    if not sizes:
+        return [], np.zeros((SLOTS, 1), np.uint64)
     languages = sorted(sizes, key=lambda k: (-sizes[k], k))
     shares = {k: F.max(F.when(F.col("lang") == k, F.col("n"))) for k in languages}
     table = counts.groupBy("gram").agg(*[F.coalesce(c, F.lit(0)).alias(f"n{i}") for i, c in enumerate(shares.values())])
@@ -95,7 +97,7 @@ def train_filters(labelled: DataFrame, text_col: str = "text", lang_col: str = "
                     slots[slot, word] |= np.uint64(1 << bit)
         return slots
 
-    return languages, (summed_tables(table, fill, np.bitwise_or) if languages else np.zeros((SLOTS, 1), np.uint64))
+    return languages, summed_tables(table, fill, np.bitwise_or)
 
 
 def identify(docs: DataFrame, languages: list[str], slots: np.ndarray, text_col: str = "text") -> DataFrame:

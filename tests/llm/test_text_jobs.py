@@ -244,3 +244,11 @@ def test_window_sums_decide_within_a_page():
     body = ("Long text here. " * 30).strip()
     far = "<div><p>Few words.</p></div>"
     assert page_text.main_text(far * 5 + f"<section><div><p>{body}</p></div></section>" + far * 5) == body
+
+
+def test_languages_without_labelled_rows(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    for rows in (docs, docs.limit(0)):
+        languages, slots = language_id.train_filters(rows)
+        found = language_id.identify(docs, languages, slots).collect()
+        assert [(r["lang_pred"], r["score"]) for r in found] == [("und", 0.0), ("und", 0.0)]
