@@ -374,27 +374,11 @@ def mask_for_store_manager(spark: SparkSession, source_dir: str, role: str = mas
 
 
 def mask_contact_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Phone, e-mail, card and national-id masks applied to contact values derived from current customers.
-
-    The customer table holds no contact columns, so each customer's contact
-    values are derived from its id and name with Spark expressions, and every
-    mask is applied to them.
-    """
-    customers = _current(spark, source_dir)["retail_customer"]
-    digits = F.abs(F.xxhash64("customer_id")).cast("string")
-    contact = customers.select(
-        "customer_id",
-        F.concat_ws("-", F.lit("555"), F.substring(F.lpad(digits, 7, "0"), 1, 3),
-                    F.substring(F.lpad(digits, 7, "0"), -4, 4)).alias("phone"),
-        F.concat(F.lower(F.regexp_replace("customer_name", r"(?U)\s+", ".")), F.lit("@example.com")).alias("email"),
-        F.concat_ws(" ", F.lit("4000"), F.lit("0000"), F.substring(F.lpad(digits, 8, "0"), 1, 4),
-                    F.substring(F.lpad(digits, 8, "0"), -4, 4)).alias("credit_card"),
-        F.concat_ws("-", F.lit("000"), F.substring(F.lpad(digits, 6, "0"), 1, 2),
-                    F.substring(F.lpad(digits, 6, "0"), -4, 4)).alias("ssn"))
-    return contact.select("customer_id", "phone", masks.mask_phone(F.col("phone")).alias("phone_masked"),
-                          "email", masks.mask_email(F.col("email")).alias("email_masked"),
-                          "credit_card", masks.mask_credit_card(F.col("credit_card")).alias("credit_card_masked"),
-                          "ssn", masks.mask_ssn(F.col("ssn")).alias("ssn_masked"))
+    """Every customer contact record with its phone, e-mail address, card number and national id masked."""
+    contacts = read_table(spark, source_dir, "retail_customer_contact")
+    return contacts.select(
+        "contact_id", "customer_id", masks.mask_phone(F.col("phone")).alias("phone"), masks.mask_email(F.col("email")).alias("email"),
+        masks.mask_credit_card(F.col("card_number")).alias("card_number"), masks.mask_ssn(F.col("national_id")).alias("national_id"))
 
 
 # ---------------------------------------------------------------- quality

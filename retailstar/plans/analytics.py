@@ -221,10 +221,19 @@ STAR_JOINS = {
                                     "category_id", "category_name")),
     "dim_date": ("date_key", ("full_date", "year", "month", "day")),
     "dim_return": ("return_key", ("return_id", "return_status", "return_region")),
+    "fact_return": ("sales_key", ("linked_returns", "first_return_day", "last_return_day")),
 }
 _AGGREGATES = {"sum": F.sum, "count": F.count, "avg": F.avg, "min": F.min, "max": F.max}
 
 
+def _joinable(dw, name: str) -> DataFrame:
+    """A table as the sales fact may join it: the return fact has one row per line, however many returns link to it."""
+    if name != "fact_return":
+        return dw[name]
+    return dw[name].filter("order_key > 0").groupBy(F.col("order_key").alias("sales_key")).agg(
+        F.count("*").alias("linked_returns"), F.min("date_key").alias("first_return_day"), F.max("date_key").alias("last_return_day"))
+
+
 def star_query(dw, by=(), measures=None, where=None, having=None, top=None, order=None,
                dims=()) -> DataFrame:
     """Any grouped sum, count, avg, min or max over the sales fact and its dimension joins.
@@ -234,7 +243,8 @@ def star_query(dw, by=(), measures=None, where=None, having=None, top=None, orde
     ``where`` / ``having``: Column conditions before and after grouping.
     ``top``: keep the first ``top`` rows of ``order`` (default: first measure, descending).
     Dimensions are joined for the columns in ``by`` and ``measures``; name in ``dims`` those that only
-    ``where`` needs.  No join drops a line: values of a missing dimension row are null.
+    ``where`` needs.  No join drops a line or counts it twice: values of a missing dimension row are null, and of the
+    return fact a line has the number of returns that link to it and the first and last of their days.
     """
     measures = measures or {"total_sales": ("sum", "sales")}
     wanted = set(by) | {c for _, c in measures.values() if c != "*"}
@@ -243,7 +253,7 @@ def star_query(dw, by=(), measures=None, where=None, having=None, top=None, orde
     for dim, (key, cols) in STAR_JOINS.items():
         cols = [c for c in cols if c not in df.columns]
         if dim in dims or wanted & set(cols):
-            table = dw[dim].select(key, *cols)
+            table = _joinable(dw, dim).select(key, *cols)
             df = df.join(F.broadcast(table) if dim == "dim_date" else table, key, "left")
     if where is not None:
         df = df.filter(where)

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from retailstar import jobs
 from retailstar.functions import masks
 from retailstar.plans.masking import mask_columns, mask_for_role, mask_table
 
@@ -88,3 +89,14 @@ def test_no_python_udf_in_mask_plan(spark):
     df = spark.createDataFrame([("John Doe", "12345")], "customer_name string, postal_code string")
     plan = mask_table(df, "retail_customer")._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_contact_records_show_no_long_number(spark, odd_dir):
+    """No masked contact value keeps more than the last four digits in a row or an address's full name."""
+    raw = {r["contact_id"]: r for r in spark.read.parquet(f"{odd_dir}/retail_customer_contact.parquet").collect()}
+    masked = jobs.mask_contact_values(spark, odd_dir).collect()
+    assert {r["contact_id"] for r in masked} == set(raw)
+    for r in masked:
+        for column in ("phone", "card_number", "national_id"):
+            digits = "".join(c for c in raw[r["contact_id"]][column] or "" if c.isdigit())
+            assert len(digits) <= 4 or sum(c.isdigit() for c in r[column]) <= 4

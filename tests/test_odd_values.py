@@ -40,6 +40,10 @@ def test_star_query_keeps_every_line(spark, small_dir):
         assert analytics.star_query(dw, by=(column,), measures=count).agg(F.sum("n")).first()[0] == dw["fact_sales"].count()
     recent = analytics.star_query(dw, measures=count, where=F.col("year") >= 2025, dims=("dim_date",)).first()["n"]
     assert 0 < recent < dw["fact_sales"].count()
+    linked = {"n": ("count", "*"), "returns": ("sum", "linked_returns")}
+    found = analytics.star_query(dw, measures=linked).first()
+    assert found["n"] == dw["fact_sales"].count() and found["returns"] == dw["fact_return"].filter("order_key > 0").count() > 0
+
 
 
 def test_caller_sql_is_masked_and_only_reads(spark, small_dir):
