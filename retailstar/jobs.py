@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from retailstar import session as sess
 from retailstar.functions import masks
 from retailstar.plans import (
-    analytics, archives, catalog, dashboards, form_entries, ingest, partitions, quality, restated, runlog, stored_warehouse,
+    analytics, archives, catalog, dashboards, form_entries, held_rows, ingest, partitions, quality, restated, runlog, stored_warehouse,
     upload_loads,
 )
 from retailstar.plans import masking as masking_plans
@@ -552,6 +552,19 @@ def stored_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
                                        "sales_lines bigint, return_rows bigint, total_sales decimal(22,2)")
 
 
+def held_back_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three refreshes of one new stored warehouse that hold failing source rows back: up to 30 days after the first order was
+    captured, up to a year before the newest source row, and up to that row."""
+    versions = read_sources(spark, source_dir)
+    root = sess.run_dir(spark, "stored-warehouse")
+    first, last = versions["retail_order"].agg(F.min("tbl_last_dt")).first()[0], stored_warehouse.latest_stamp(versions)
+    rows = []
+    if first is not None:
+        for number, until in enumerate((first + dt.timedelta(days=30), last - dt.timedelta(days=365), last), 1):
+            rows += [(number, *run.values()) for run in held_rows.holding_refresh(spark, versions, root, until)]
+    return spark.createDataFrame(rows, "run_no int, table_name string, current_rows bigint, held_rows bigint, released_rows bigint")
+
+
 def restated_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per ship month, sales as reported at the last successful warehouse run and as they are now."""
     watermark = runlog.watermark_value(read_table(spark, source_dir, "retail_etl_run_log"))

@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 STAMP = "tbl_last_dt"
 
 
-def current_state(versions: DataFrame, keys) -> DataFrame:
-    """Keep, per natural key, the version with the latest stamp.
+def current_state(versions: DataFrame, keys, *then: str) -> DataFrame:
+    """Keep, per natural key, the version with the latest stamp, and of several such the greatest in the columns ``then``.
 
     Exact copies collapse to one row.  The plan is a ``row_number() = 1``
     window, so Spark keeps only each key's newest row per input partition
@@ -18,7 +18,7 @@ def current_state(versions: DataFrame, keys) -> DataFrame:
     versions or repeated copies never reaches one task whole.
     """
     keys = list(keys)
-    latest = Window.partitionBy(*keys).orderBy(F.col(STAMP).desc())
+    latest = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in (STAMP, *then)])
     return (versions.withColumn("_version", F.row_number().over(latest))
             .filter(F.col("_version") == 1).drop("_version"))
 
