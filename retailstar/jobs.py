@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from retailstar import session as sess
 from retailstar.functions import masks
 from retailstar.plans import (
-    analytics, archives, catalog, dashboards, form_entries, held_rows, ingest, partitions, quality, restated, runlog, stored_warehouse,
-    upload_loads,
+    analytics, archives, audit, catalog, dashboards, form_entries, held_rows, ingest, partitions, quality, restated, retention, runlog,
+    stored_warehouse, upload_loads,
 )
 from retailstar.plans import masking as masking_plans
 from retailstar.plans import star as star_plans
@@ -571,6 +571,16 @@ def restated_months(spark: SparkSession, source_dir: str) -> DataFrame:
     return restated.restated_months(read_table(spark, source_dir, "retail_order_line"), watermark)
 
 
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of the first order, how many customers buy in each later month, and their sales."""
+    return retention.customer_retention(_current(spark, source_dir))
+
+
+def change_audit_trail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every changed field of products, customers, orders, lines and returns, with old and new value."""
+    return audit.change_audit_trail(read_sources(spark, source_dir, tuple(CHANGE_KEYS)))
+
+
 def report_pack(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every catalog report over one warehouse, each saved as a table, with one summary row per report."""
     return catalog.save_reports(shared_warehouse(spark, source_dir), sess.run_dir(spark, "reports"))
