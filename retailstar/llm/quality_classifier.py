@@ -2,7 +2,8 @@
 
 Every word has a fixed sparse random index vector.  A word's context vector is the sum
 of the index vectors of its neighbours over all texts of the corpus, so words used alike
-get similar vectors.  A text is the mean of its words' vectors plus a few shares; a
+get similar vectors.  Two poolings of these make up a text: the mean of its words' vectors, and the
+mean product of each word's vector with the next one's, which shows words repeated or strung together at random.  A
 two-layer network turns that into a score, and a temperature fitted on texts kept out of
 the network's training makes the scores probabilities.
 
@@ -60,7 +61,7 @@ def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
 
 
 def context_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """The vector table, learned from the neighbours of every word in every text."""
+    """The vector table, learned from the neighbours of every word in every text: a unit vector and a weight per slot."""
     places, signs = _index_vectors()
     size = WORD_SLOTS * DIMENSIONS
 
@@ -80,43 +81,33 @@ def context_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
     table = summed_tables(docs.select(F.col(text_col).alias("text")), fill)
     if table is None:
-        return np.zeros((WORD_SLOTS, DIMENSIONS), np.float32)
+        return np.zeros((WORD_SLOTS, DIMENSIONS + 1), np.float32)
     count = table[:, -1:]
-    # Unit length, and less weight for words that are everywhere.
     length = np.sqrt((table[:, :-1].astype(float) ** 2).sum(axis=1, keepdims=True))
-    return (table[:, :-1] / np.maximum(length, 1) * SMOOTH / (SMOOTH + count / max(count.sum(), 1))).astype(np.float32)
+    # Words that are everywhere weigh less.
+    weight = SMOOTH / (SMOOTH + count / max(count.sum(), 1))
+    return np.hstack([table[:, :-1] / np.maximum(length, 1), weight]).astype(np.float32)
 
 
 def _features(data: np.ndarray, offsets: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Mean word vector, its length, log size, shares of repeats and of character classes per text."""
+    """Mean weighted word vector, and mean product of the vectors of neighbouring words, per text."""
     slots, edges = _tokens(data, offsets)
     n = np.diff(edges)
-    out = np.zeros((len(n), DIMENSIONS + 7), np.float32)
-    filled = np.flatnonzero(n)
-    if len(filled) == 0:
-        return out
+    out = np.zeros((len(n), 2 * DIMENSIONS), np.float32)
+    lasts = edges[1:][n > 0] - 1
     step = 1 << 16
     for start in range(0, len(slots), step):
+        stop = min(start + step, len(slots))
         first = max(int(np.searchsorted(edges, start, side="right")) - 1, 0)
-        last = int(np.searchsorted(edges, min(start + step, len(slots)), side="left"))
+        last = int(np.searchsorted(edges, stop, side="left"))
         own = np.arange(first, last)[n[first:last] > 0]
-        cuts = np.maximum(edges[own], start) - start
-        out[own, :DIMENSIONS] += np.add.reduceat(vectors[slots[start:start + step]], cuts, axis=0)
-    count = np.maximum(n, 1)
-    out[:, :DIMENSIONS] /= count[:, None]
-
-    def share(flags: np.ndarray, ends: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        sums = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
-        return np.diff(sums[ends]) / whole
-
-    kind, size = _CLASS[data], np.maximum(np.diff(offsets), 1)
-    same = np.append(slots[1:] == slots[:-1], False)
-    out[:, DIMENSIONS] = np.sqrt((out[:, :DIMENSIONS] ** 2).sum(axis=1)) * 4
-    out[:, DIMENSIONS + 1] = np.log1p(n) / 10
-    out[:, DIMENSIONS + 2] = share(same, edges, count)
-    for k, flags in enumerate((kind == 2, kind == 3, kind > 3, kind == 0)):
-        out[:, DIMENSIONS + 3 + k] = share(flags, offsets, size) * 2
-    return out
+        rows = vectors[slots[start:stop + 1]]
+        here = rows[:stop - start]
+        near = np.zeros((stop - start, DIMENSIONS), np.float32)
+        near[:len(rows) - 1] = rows[:-1, :-1] * rows[1:, :-1]
+        near[lasts[(lasts >= start) & (lasts < stop)] - start] = 0
+        out[own] += np.add.reduceat(np.hstack([here[:, :-1] * here[:, -1:], near]), np.maximum(edges[own], start) - start, axis=0)
+    return out / np.maximum(n, 1)[:, None].astype(np.float32)
 
 
 def _forward(x: np.ndarray, net: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +170,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     found = rows.mapInArrow(features, f"id {kind}, label int, x binary").select("id", "label", "x").toPandas() \
         .sort_values(["id", "x"])
     if found.empty:
-        return vectors, fit_network(np.zeros((2, DIMENSIONS + 7)), np.array([0.0, 1.0]), rounds=0)
+        return vectors, fit_network(np.zeros((2, 2 * DIMENSIONS)), np.array([0.0, 1.0]), rounds=0)
     x = np.frombuffer(b"".join(found["x"]), np.float32).reshape(len(found), -1).astype(float)
     return vectors, fit_network(x, found["label"].to_numpy(float))
 

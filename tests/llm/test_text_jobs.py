@@ -78,6 +78,39 @@ def test_quality_classifier_on_held_out_texts(spark):
     assert quality_classifier.keep_good(docs, vectors, net).columns == docs.columns
 
 
+def test_quality_comes_from_word_vectors_alone(spark, monkeypatch):
+    """Repeated words are told from mixed ones; without vectors all texts look alike."""
+    rng = np.random.default_rng(3)
+    words = [f"{a}{b}" for a in ("the", "ran", "lo", "mi") for b in ("ta", "ne", "sol", "ker")]
+    rows = [(i, " ".join(np.repeat(rng.choice(words, 5), 10) if i % 4 == 0 else rng.choice(words, 50)), int(i % 4 != 0)) for i in range(400)]
+    docs = frame(spark, [r[:2] for r in rows])
+    labels = spark.createDataFrame([(i, q) for i, _, q in rows if i < 300], "doc_id long, quality int")
+
+    def scores():
+        vectors, net = quality_classifier.train(docs, labels)
+        return {r["doc_id"]: r["score"] for r in quality_classifier.score(docs.select("doc_id", "text"), vectors, net).collect()}
+
+    found = scores()
+    assert np.mean([(found[i] >= 0.5) == q for i, _, q in rows if i >= 300]) > 0.95
+    none = np.zeros((quality_classifier.WORD_SLOTS, quality_classifier.DIMENSIONS + 1), np.float32)
+    monkeypatch.setattr(quality_classifier, "context_vectors", lambda *_: none)
+    assert len({round(x, 6) for x in scores().values()}) == 1
+
+
+def test_pooling_does_not_depend_on_how_texts_lie_together():
+    rng = np.random.default_rng(6)
+    texts = [b"", b"one", b"a b " * 40_000, b" ", b"one two, TWO 3", b"x y z " * 9_000]
+    vectors = rng.normal(size=(quality_classifier.WORD_SLOTS, quality_classifier.DIMENSIONS + 1)).astype(np.float32)
+    whole = quality_classifier._features(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]), vectors)
+    for text, row in zip(texts, whole, strict=True):
+        alone = quality_classifier._features(np.frombuffer(text, np.uint8), np.array([0, len(text)]), vectors)[0]
+        assert np.allclose(alone, row, atol=1e-3)
+        slots, _ = quality_classifier._tokens(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+        if len(slots):
+            v, w = vectors[slots, :-1].astype(float), vectors[slots, -1:]
+            assert np.allclose(row, np.r_[(v * w).sum(axis=0), (v[1:] * v[:-1]).sum(axis=0)] / len(slots), atol=1e-3)
+
+
 def test_repeated_strings_are_removed_exactly(spark, texts):
     seen, expected = set(), {}
     for i, text in sorted(texts):
