@@ -1,10 +1,12 @@
 """Documents whose sets of word n-grams overlap, by blocked products of the document by n-gram matrix.
 
 1. Each text becomes a set of n-gram hashes; equal sets form one class.
-2. With a Jaccard similarity of at least ``t``, two sets share an n-gram among the first
-   ``n - ceil(t * n) + 1`` of each in any common order.  Only these columns of the matrix are multiplied
-   at first.  The order puts n-grams that are frequent in the corpus last, so passages
-   that many documents share make no candidates.
+2. The columns of the document by n-gram matrix are dealt into groups by hash, a few n-grams of a set to each.
+   Sets with a Jaccard similarity of at least ``t`` differ in few n-grams, so most of their groups are equal, and
+   one of them is among the first groups of both in any common order.  Only these are compared at first.  The
+   order puts groups that are frequent in the corpus last, and among the others those with most n-grams first.  So
+   neither passages that many documents share nor single n-grams that two texts share by chance make candidates,
+   and what is compared grows with the corpus, not with its square.
 3. Classes joined by a candidate pair form a cluster.  Within clusters the product of the
    whole rows gives exact overlap counts, and pairs below the bound are dropped.
 
@@ -32,6 +34,7 @@ COUNT_SLOTS = 1 << 22
 BUCKET_ROWS = 1 << 20
 BLOCK_ROWS = 1024
 GROUP_ROWS = 256
+LEAST_GROUPED = 70  # percent
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -81,39 +84,72 @@ def _classes(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, class long")
 
 
+def _differences(size: np.ndarray, percent: int) -> np.ndarray:
+    """The most n-grams that only one of two linked sets holds, if one of them has ``size`` n-grams."""
+    return (size + 100 * size // percent) * (100 - percent) // (100 + percent)
+
+
+def _column_groups(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, ...]:
+    """Groups of columns by set: rows (one or two per set), groups of each row, how many to compare, hashes, n-grams held.
+
+    The number of groups must be the same for two sets to compare, so it goes by the power of two below the size.  A set
+    that may be linked with one beyond the next power is also grouped as that one is.
+    """
+    size, grams = np.array([len(s) for s in sets]), np.concatenate(sets)
+    rows = np.arange(len(sets))
+    if percent < LEAST_GROUPED:  # so many differences leave no group equal but those of one n-gram
+        return rows, size, size - _least_overlap(size, percent) + 1, grams, np.ones(len(grams), np.int64)
+    power = np.frexp(size)[1].astype(np.int64)
+    beyond = np.flatnonzero(100 * size // percent >= 1 << power)
+    rows, power = np.append(rows, beyond), np.append(power, power[beyond] + 1)
+    groups, held = _differences(1 << power, percent) * 5 // 4 + 8, size[rows]
+    first = np.cumsum(groups) - groups
+    grams = grams[np.arange(held.sum()) + np.repeat((np.cumsum(size) - size)[rows] - np.cumsum(held) + held, held)]
+    place = np.repeat(first, held) + (grams >> np.uint64(32)).astype(np.int64) % np.repeat(groups, held)
+    total = np.zeros(groups.sum(), np.uint64)
+    np.add.at(total, place, grams)
+    name = (np.repeat(power, groups) << 32) + np.arange(len(total)) - np.repeat(first, groups)
+    return rows, groups, _differences(held, percent) + 1, mixed(total + mixed(name)), np.bincount(place, minlength=len(total))
+
+
 def _first_columns(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(n-gram, class, size) entries of the first columns, packed by n-gram bucket."""
+    """(group of columns, class, size) entries of the first groups, packed by bucket."""
     def tally(batches):
         total = np.zeros(COUNT_SLOTS, np.int64)
         for _, data, offsets in text_blocks(batches):
-            total += np.bincount((_grams(data, offsets, n)[0] % np.uint64(COUNT_SLOTS)).astype(np.int64), minlength=COUNT_SLOTS)
+            sets = [s for s in _sets(data, offsets, n) if len(s)]
+            if sets:
+                total += np.bincount((_column_groups(sets, percent)[3] % np.uint64(COUNT_SLOTS)).astype(np.int64), minlength=COUNT_SLOTS)
         return total
 
     frequency = summed_tables(docs.select("text"), tally)
     if frequency is None:
         frequency = np.zeros(COUNT_SLOTS, np.int64)
-    buckets = int(1 + frequency.sum() * (100 - percent) // 100 // BUCKET_ROWS)
-    # Each slot counts many n-grams, so a shared passage shows as a small excess over the mean.
-    rank = np.minimum(frequency * (2000 / max(frequency.mean(), 1)), 65535).astype(np.uint16)
+    buckets = int(1 + frequency.sum() // BUCKET_ROWS)
+    # Each slot counts many groups, so only what stands out from the mean is frequent.
+    rank = np.ceil(np.log2(np.maximum(frequency / (2 * frequency.mean() + 16), 1))).astype(np.uint8)
 
     def split(batches):
         for _, data, offsets in text_blocks(batches):
             distinct = {_set_id(s): s for s in _sets(data, offsets, n) if len(s)}
             if not distinct:
                 continue
-            firsts = []
-            for grams in distinct.values():
-                order = np.argsort(rank[(grams % np.uint64(COUNT_SLOTS)).astype(np.int64)], kind="stable")
-                firsts.append(grams[order[:len(grams) - _least_overlap(len(grams), percent) + 1]])
-            grams, held = np.concatenate(firsts), [len(f) for f in firsts]
-            owner = np.repeat(np.array(list(distinct), np.int64), held)
-            size = np.repeat(np.array([len(s) for s in distinct.values()], np.int64), held)
-            bucket = ((grams >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
+            rows, groups, compared, columns, held = _column_groups(list(distinct.values()), percent)
+            last = rank[(columns % np.uint64(COUNT_SLOTS)).astype(np.int64)].astype(np.int64) * 256 + 255 - np.minimum(held, 255)
+            row = np.repeat(np.arange(len(rows)), groups)
+            order = np.lexsort((columns, last, row))
+            first = order[np.arange(len(row)) - np.repeat(np.cumsum(groups) - groups, groups) < np.repeat(compared, groups)]
+            columns, held = columns[first], rows[row[first]]
+            owner = np.array(list(distinct), np.int64)[held]
+            size = np.array([len(s) for s in distinct.values()], np.int64)[held]
+            bucket = ((columns >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32)
+            columns &= np.uint64((1 << 40) - 1)  # enough to tell apart the groups of one bucket
             order = np.argsort(bucket, kind="stable")
             cuts = np.append(np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)), len(order))
             packed = []
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                raw = b"".join(x[order[a:b]].tobytes() for x in (grams, owner, size))
+                # Byte by byte, so that equal upper bytes stand together.
+                raw = b"".join(x[order[a:b]].view(np.uint8).reshape(-1, 8).T.tobytes() for x in (columns, owner, size))
                 packed.append(np.int64(len(raw)).tobytes() + pa.compress(raw, "zstd", asbytes=True))
             yield pa.RecordBatch.from_arrays([pa.array(bucket[order[cuts[:-1]]]), pa.array(packed, pa.binary())], names=["bucket", "entries"])
 
@@ -121,7 +157,7 @@ def _first_columns(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def _candidates(percent: int):
-    """Chains of classes that share an n-gram, in order of size.
+    """Chains of classes that share a group of columns, in order of size.
 
     A chain breaks where the next size is too large for a link.  Any two sizes that allow a link have
     no break between them, so no pair is lost, and a chain has one link per class, not one per pair.
@@ -130,11 +166,11 @@ def _candidates(percent: int):
         parts = []
         for entry in table.column("entries").to_pylist():
             raw = pa.decompress(entry[8:], int(np.frombuffer(entry[:8], np.int64)[0]), "zstd", asbytes=True)
-            parts.append(np.frombuffer(raw, np.int64).reshape(3, -1))
-        grams, owner, size = np.concatenate(parts, axis=1)
-        order = np.lexsort((owner, size, grams))
-        grams, owner, size = grams[order], owner[order], size[order]
-        near = (grams[1:] == grams[:-1]) & (owner[1:] != owner[:-1]) & (100 * size[:-1] >= percent * size[1:])
+            parts.append(np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(3, 8, -1).transpose(0, 2, 1)).view(np.int64)[:, :, 0])
+        columns, owner, size = np.concatenate(parts, axis=1)
+        order = np.lexsort((owner, size, columns))
+        columns, owner, size = columns[order], owner[order], size[order]
+        near = (columns[1:] == columns[:-1]) & (owner[1:] != owner[:-1]) & (100 * size[:-1] >= percent * size[1:])
         pairs = np.stack([owner[:-1][near], owner[1:][near]])
         pairs = np.unique(pairs, axis=1) if pairs.size else pairs
         return pa.table({"a": pairs[0], "b": pairs[1]})

@@ -145,6 +145,16 @@ def test_near_duplicate_groups(spark, texts, monkeypatch, block_rows):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_ngrams_shared_by_chance_make_no_candidates(spark):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(rng.choice(list("abcdefghijklmno"), 120)) for _ in range(900)]  # any two share an n-gram with odds of one in four
+    edited = [t + " p" for t in texts[:30]]
+    docs = frame(spark, enumerate(texts + edited)).select("doc_id", "text")
+    chain = jaccard_join._candidates(85)
+    pairs = jaccard_join._first_columns(docs, 4, 85).groupBy("bucket").applyInArrow(lambda t: chain(t), "a long, b long").distinct()
+    assert 30 <= pairs.count() <= 60
+
+
 def test_benchmark_passages_are_found_with_edits(spark):
     rng = np.random.default_rng(3)
     make = lambda n: " ".join("".join(rng.choice(list("abcdefghijklmnop"), 5)) for _ in range(n))
