@@ -74,16 +74,18 @@ def apply_upload_batch(batch: DataFrame, batch_id: int, versions: dict[str, Data
 
 
 def upload_stream_ingest(spark: SparkSession, upload_dir: str, versions: dict[str, DataFrame], out_root: str,
-                         checkpoint: str, max_files_per_batch: int = 1, now=None) -> DataFrame:
+                         checkpoint: str, max_files_per_batch: int | None = None, now=None) -> DataFrame:
     """Drain the upload folder (available-now trigger), then return the per-row answers so far.
 
     ``upload_dir`` receives Parquet files of upload rows; each file holds whole
-    upload files, and files are taken oldest first.  ``checkpoint`` records
+    upload files, and files are taken oldest first.  One batch takes all files that
+    have arrived, or ``max_files_per_batch`` of them: rows are judged in file order within a
+    batch too, so the answers are the same.  ``checkpoint`` records
     progress, so a stopped run resumes with the next unprocessed file.
     """
     now = now or dt.datetime.now().replace(microsecond=0)
-    stream = (spark.readStream.schema(UPLOAD_SCHEMA).option("maxFilesPerTrigger", max_files_per_batch)
-              .option("recursiveFileLookup", True).parquet(upload_dir))
+    limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+    stream = spark.readStream.schema(UPLOAD_SCHEMA).options(recursiveFileLookup=True, **limit).parquet(upload_dir)
     query = (stream.writeStream
              .foreachBatch(lambda df, batch_id: apply_upload_batch(df, batch_id, versions, out_root, now))
              .option("checkpointLocation", checkpoint)
