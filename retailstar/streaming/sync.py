@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from retailstar.operators.versions import STAMP
 from retailstar.plans import runlog, stored_warehouse
+from retailstar.session import run_dir
 from retailstar.sources.tables import CHANGE_KEYS, SCHEMAS
 
 ENVELOPE_FIELDS: list[T.StructField] = []
@@ -31,6 +32,13 @@ def _to_envelope(df: DataFrame, name: str) -> DataFrame:
                        for f in ENVELOPE_FIELDS])
 
 
+def _by_table(batch: DataFrame) -> DataFrame:
+    """The rows of a batch stored by source table, so that each table is read alone and the stream's files only once."""
+    path = run_dir(batch.sparkSession, "batch")
+    batch.write.partitionBy("source_table").parquet(path)
+    return batch.sparkSession.read.schema(batch.schema).parquet(path)
+
+
 def _from_envelope(df: DataFrame, name: str) -> DataFrame:
     return df.filter(F.col("source_table") == name).select(*SCHEMAS[name].fieldNames())
 
@@ -38,6 +46,7 @@ def _from_envelope(df: DataFrame, name: str) -> DataFrame:
 def apply_change_batch(batch: DataFrame, batch_id: int, reference: dict[str, DataFrame], root: str) -> None:
     """Load one micro-batch of change rows; the first one brings the reference tables along."""
     spark = batch.sparkSession
+    batch = _by_table(batch)
     changes = {n: _from_envelope(batch, n).distinct() for n in CHANGE_KEYS}
     if stored_warehouse.read_log(spark, root) is None:
         changes |= reference
@@ -46,14 +55,15 @@ def apply_change_batch(batch: DataFrame, batch_id: int, reference: dict[str, Dat
 
 
 def change_stream_sync(spark: SparkSession, change_dirs: dict[str, str], reference: dict[str, DataFrame],
-                       root: str, checkpoint: str, max_files_per_batch: int = 1) -> dict[str, DataFrame]:
+                       root: str, checkpoint: str, max_files_per_batch: int | None = None) -> dict[str, DataFrame]:
     """Drain the change folders (available-now trigger) into the warehouse; return its tables.
 
     ``change_dirs`` maps each change-extract table to a folder receiving
-    Parquet files of its change rows, oldest first.
+    Parquet files of its change rows, oldest first.  One batch takes all files that have arrived, or
+    ``max_files_per_batch`` of each table.
     """
-    streams = [_to_envelope(spark.readStream.schema(SCHEMAS[n]).option("maxFilesPerTrigger", max_files_per_batch)
-                            .option("recursiveFileLookup", True).parquet(path), n)
+    limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+    streams = [_to_envelope(spark.readStream.schema(SCHEMAS[n]).options(recursiveFileLookup=True, **limit).parquet(path), n)
                for n, path in change_dirs.items()]
     unioned = streams[0]
     for s in streams[1:]:
