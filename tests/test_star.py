@@ -54,6 +54,15 @@ def test_worked_example(spark):
     assert [r["product_id"] for r in linked.select(dw["fact_sales"]["product_id"]).collect()] == ["FUR-CH-1"]
 
 
+def test_lines_of_orders_without_a_return_are_not_grouped(spark):
+    src = current_sources(worked_example(spark))
+    dw = write_star(src, run_dir(spark, "returned"), NOW)
+    rows = star.return_fact_rows(src["retail_return"], src["retail_order"], dw, dw["fact_sales"])
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan.split("min_by(sales_key")[1]
+    assert [r["order_key"] for r in rows.collect()] == [1]
+
+
 def test_keys_dense_and_counts_reconcile(spark, small_dir):
     root = run_dir(spark, "small-star")
     src = current_sources(read_sources(spark, small_dir))
