@@ -14,21 +14,25 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.operators.versions import current_state
+from retailstar.operators.versions import current_state, stamped_until
 from retailstar.plans import changes as capture
 from retailstar.plans import runlog, stored_warehouse
 from retailstar.plans.deletions import as_removals
 from retailstar.plans.warehouse import write_tables
-from retailstar.sources.state_tables import natural_key
+from retailstar.sources.state_tables import GONE, natural_key
 from retailstar.sources.tables import SCHEMAS
 
 CHECKED = ("retail_order", "retail_order_line", "retail_return")
 REASON = "held_reason"
 
 
+def _refers_to_none(key: str, reason: str) -> Column:
+    return F.when(F.col(key).isNull() | F.col(f"_no_{key}").isNotNull(), reason)
+
+
 class _Check:
     """One run's check of changed and held rows against what is stored and what arrives."""
 
@@ -46,30 +50,38 @@ class _Check:
         rows = current_state(rows if more is None else rows.unionByName(more), natural_key(name))
         return write_tables({f"{name}_candidates": rows}, self.folder)[f"{name}_candidates"]
 
-    def exists(self, name: str, key: str, rows: DataFrame) -> DataFrame:
-        """Which of the ids that ``rows`` refer to exist in ``name``."""
-        found = self.loaded(name, rows.filter(F.col(key).isNotNull())).select(key).unionByName(self.changes[name].select(key))
-        return found.distinct().withColumn(f"_{key}", F.lit(True))
+    def missing(self, label: str, key: str, rows: DataFrame, known: DataFrame) -> DataFrame:
+        """Ids that ``rows`` refer to and ``known`` lacks.
+
+        They are stored, as they are mostly few: Spark then sends them to the rows, and the rows stay where they are.
+        """
+        ids = rows.select(key).filter(F.col(key).isNotNull()).distinct().join(known, key, "left_anti")
+        return write_tables({label: ids.withColumn(f"_no_{key}", F.lit(True))}, self.folder)[label]
+
+    def known(self, name: str, key: str, rows: DataFrame) -> DataFrame:
+        """Ids of stored or arriving rows of ``name``, among them all that ``rows`` refer to."""
+        return self.loaded(name, rows.filter(F.col(key).isNotNull())).select(key).unionByName(self.changes[name].select(key))
 
     def run(self) -> dict[str, DataFrame]:
         """Every candidate with the reason to hold it back, null if it passes."""
         orders = self.candidates("retail_order")
-        missing = F.when(F.col("_customer_id").isNull(), "customer is missing")
-        checked = self._reasons("retail_order", orders.join(self.exists("retail_customer", "customer_id", orders), "customer_id", "left"), missing)
-        failing = checked.filter(f"{REASON} IS NOT NULL").select("order_id")
+        customers = self.missing("missing_customers", "customer_id", orders, self.known("retail_customer", "customer_id", orders))
+        checked = self._reasons("retail_order", orders.join(customers, "customer_id", "left"), _refers_to_none("customer_id", "customer is missing"))
+        failing = write_tables({"failing_orders": checked.filter(f"{REASON} IS NOT NULL").select("order_id")}, self.folder)["failing_orders"]
         passing = checked.filter(f"{REASON} IS NULL").select("order_id")
 
-        def known_orders(rows: DataFrame) -> DataFrame:
+        def missing_orders(name: str, rows: DataFrame) -> DataFrame:
             stored = self.loaded("retail_order", rows.filter("order_id IS NOT NULL")).select("order_id").join(failing, "order_id", "left_anti")
-            return stored.unionByName(passing).distinct().withColumn("_order_id", F.lit(True))
+            return self.missing(f"{name}_missing_orders", "order_id", rows, stored.unionByName(passing))
 
-        no_order = F.when(F.col("_order_id").isNull(), "order is missing or held back")
+        no_order = _refers_to_none("order_id", "order is missing or held back")
         lines = self.candidates("retail_order_line", self.loaded("retail_order_line", failing))
+        products = self.missing("missing_products", "product_id", lines, self.known("retail_product", "product_id", lines))
         lines_checked = self._reasons(
-            "retail_order_line", lines.join(known_orders(lines), "order_id", "left").join(self.exists("retail_product", "product_id", lines), "product_id", "left"),
-            F.coalesce(F.when(F.col("_product_id").isNull(), "product is missing"), no_order))
+            "retail_order_line", lines.join(missing_orders("retail_order_line", lines), "order_id", "left").join(products, "product_id", "left"),
+            F.coalesce(_refers_to_none("product_id", "product is missing"), no_order))
         returns = self.candidates("retail_return", self.stored.returns_of(failing) if self.stored else None)
-        returns_checked = self._reasons("retail_return", returns.join(known_orders(returns), "order_id", "left"), no_order)
+        returns_checked = self._reasons("retail_return", returns.join(missing_orders("retail_return", returns), "order_id", "left"), no_order)
         return {"retail_order": checked, "retail_order_line": lines_checked, "retail_return": returns_checked}
 
     def _reasons(self, name: str, rows: DataFrame, reason) -> DataFrame:
@@ -95,20 +107,22 @@ def holding_refresh(spark: SparkSession, versions: dict[str, DataFrame], root: s
     stored = stored_warehouse.last_state(spark, root, log)
     since = runlog.watermark_value(log) if log is not None else runlog.EPOCH_WATERMARK
     folder = os.path.join(root, f"checks-{uuid.uuid4().hex[:8]}")
-    changes = write_tables(capture.extract_changes(versions, since, until, tables=tuple(versions)), os.path.join(folder, "changes"))
-    check = _Check(spark, stored, changes, folder)
+    # Of the checked tables only the newest versions count, so their copies go with the older ones.
+    changes = write_tables(capture.extract_changes(versions, since, until, tables=[n for n in versions if n not in CHECKED]), os.path.join(folder, "changes"))
+    check = _Check(spark, stored, changes | {name: stamped_until(versions[name], until, since) for name in CHECKED}, folder)
     checked = check.run()
 
     held_dir = os.path.join(folder, "held")
     held = write_tables({name: rows.filter(f"{REASON} IS NOT NULL") for name, rows in checked.items()}, held_dir)
+    keys = {name: list(natural_key(name)) for name in CHECKED}
+    leaving = write_tables({name: as_removals(rows.join(check.loaded(name, rows).select(*keys[name]), keys[name], "left_semi"), name)
+                            for name, rows in held.items()}, os.path.join(folder, "leaving"))
     released, load = {}, dict(changes)
     for name, rows in checked.items():
-        key = list(natural_key(name))
         passed = rows.filter(f"{REASON} IS NULL").drop(REASON)
-        released[name] = check.held[name].join(passed, key, "left_semi").count()
-        leaving = held[name].join(check.loaded(name, held[name]).select(*key), key, "left_semi")
-        load[name] = passed.unionByName(as_removals(leaving, name), allowMissingColumns=True).fillna({"_gone": False})
-    stored_warehouse.load_changes(spark, load, root, until, now, held=held_dir)
+        released[name] = passed.join(check.held[name], keys[name], "left_semi").count()
+        load[name] = passed.unionByName(leaving[name], allowMissingColumns=True).fillna({GONE: False})
+    stored_warehouse.load_changes(spark, load, root, until, now, held=held_dir, written=True)
 
     after = stored_warehouse.last_state(spark, root, stored_warehouse.read_log(spark, root))
     facts = {fact: sum(r["row_count"] for r in after.manifest if r["table_name"] == fact) for fact in ("fact_sales", "fact_return")}
